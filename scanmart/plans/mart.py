@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, use_utc
@@ -142,6 +142,19 @@ def load_usage_history(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> D
     return conform(rows, "usage_history", cfg.as_of_ntz())
 
 
+def deletion_payload(schema: str = DELETED_PAYLOAD) -> Column:
+    """The parsed metadata of an ACCOUNT_DELETED event (NULL for other event types).
+
+    Parsing is strict (FAILFAST): invalid JSON in a deletion event fails the job. The
+    parse sits inside a CASE on the event type, so other events (whose metadata may be
+    invalid) are never parsed, even when the optimizer merges or reorders filters.
+    """
+    return F.when(
+        F.col("event_type") == DELETED_EVENT,
+        F.from_json("metadata", schema, {"mode": "FAILFAST"}),
+    )
+
+
 def deleted_account_rows(event_log: DataFrame) -> DataFrame:
     """Churn rows of the ACCOUNT_DELETED events, before numbering.
 
@@ -153,7 +166,7 @@ def deleted_account_rows(event_log: DataFrame) -> DataFrame:
     created_dt (any offset ignored); ``account_deleted_dt`` is the event's own UTC date.
     """
     events = event_log.where(F.col("event_type") == DELETED_EVENT)
-    payload = F.from_json("metadata", DELETED_PAYLOAD, {"mode": "FAILFAST"}).getField("old_value")
+    payload = deletion_payload().getField("old_value")
     return events.select(
         F.col("id").alias("event_id"),
         "event_type",
