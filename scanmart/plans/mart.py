@@ -13,10 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import DEFAULT_CONFIG, RunConfig, use_utc
+from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
 from scanmart.functions import rounded_eloc
 from scanmart.operators.conform import conform
 from scanmart.operators.numbering import number_rows
+from scanmart.schemas import mart_schema
 from scanmart.sources import Extracts
 
 DELETED_EVENT = "ACCOUNT_DELETED"
@@ -232,11 +233,21 @@ class Mart:
 
 def _runner(table: str):
     def run(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+        from scanmart.sinks import SnapshotStore
+        from scanmart.sinks.snapshots import new_run_id
+
         use_utc(spark)
-        return LOADS[table](Extracts(spark, source_dir), cfg)
+        store = SnapshotStore(spark, new_work_dir(spark, "mart"))
+        run_id = new_run_id(cfg.as_of)
+        path, rows = store.write(table, LOADS[table](Extracts(spark, source_dir), cfg), run_id)
+        store.publish([(table, run_id, path, rows)], cfg.as_of_text)
+        return store.read(table, mart_schema(table))
 
     run.__name__ = f"run_load_{table}"
-    run.__doc__ = f"Build the mart {table!r} table from the extracts in ``source_dir``."
+    run.__doc__ = (
+        f"Build the mart {table!r} table from the extracts in ``source_dir``, publish it as "
+        "a full refresh in a new mart under the shared folder, and return it as published."
+    )
     return run
 
 

@@ -6,8 +6,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BUNDLE_MANIFEST = StructType.fromDDL("report string, folder string, rows long, run string")
@@ -39,13 +38,14 @@ def export_bundle(
     written = []
     for sheet, df in reports.items():
         path = os.path.join(base, folder_name(sheet))
-        obs = Observation(f"rows_{folder_name(sheet)}_{run}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error")
+        writer = df.write.mode("error")
         if fmt == "csv":
             writer.option("header", True).csv(path)
+            rows = spark.read.option("header", True).csv(path).count()
         else:
             writer.format(fmt).save(path)
-        written.append((sheet, path, int(obs.get["rows"]), run))
+            rows = spark.read.format(fmt).load(path).count()
+        written.append((sheet, path, rows, run))
     manifest = spark.createDataFrame(written, BUNDLE_MANIFEST)
     manifest.coalesce(1).write.mode("append").json(os.path.join(root, date, "_manifest"))
     return spark.createDataFrame([(s, n) for s, _, n, _ in written], "report string, rows long")

@@ -14,11 +14,12 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scanmart.sinks.fs import path_exists
+
 MANIFEST_SCHEMA = StructType.fromDDL(
     "table string, run_id string, path string, rows long, as_of string, published_at string"
 )
@@ -39,9 +40,9 @@ class SnapshotStore:
     def write(self, table: str, df: DataFrame, run_id: str) -> tuple[str, int]:
         """Write an unpublished snapshot and return (path, rows written)."""
         path = self.table_path(table, run_id)
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        return path, int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(path)
+        # Parquet footers hold row counts, so counting the written files reads no data.
+        return path, self.spark.read.parquet(path).count()
 
     def publish(self, entries: list[tuple[str, str, str, int]], as_of: str) -> None:
         """Publish (table, run_id, path, rows) entries in one atomic manifest append."""
@@ -52,12 +53,9 @@ class SnapshotStore:
         )
 
     def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":  # nothing published yet
-                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-            raise
+        if not path_exists(self.spark, self.manifest_path):  # nothing published yet
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
 
     def published_runs(self, run_id: str) -> dict[str, int]:
         """Tables published for ``run_id`` and their row counts (manifest metadata only)."""
