@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
@@ -19,7 +19,11 @@ from scanmart.operators.ownership import ownership
 from scanmart.operators.sequence import previous_and_position, running_max
 from scanmart.sources import Extracts
 
-FAIL = F.col("status") == "FAIL"
+
+
+def failed() -> Column:
+    """Status exactly 'FAIL' (case-sensitive)."""
+    return F.col("status") == "FAIL"
 
 
 def distinct_scans(extracts: Extracts, *cols: str) -> DataFrame:
@@ -49,7 +53,7 @@ def hourly_scan_load(extracts: Extracts) -> DataFrame:
     return s.groupBy(F.date_trunc("hour", "started_on").alias("window_start")).agg(
         F.count(F.lit(1)).alias("scans"),
         F.count_distinct("repository_id").alias("repositories"),
-        F.count(F.when(FAIL, 1)).alias("failed"),
+        F.count(F.when(failed(), 1)).alias("failed"),
     )
 
 
@@ -97,7 +101,7 @@ def weekly_failure_rate_by_tenant(extracts: Extracts) -> DataFrame:
     )
     per_repo = s.groupBy(
         "repository_id", week_start_sunday(F.to_date("started_on")).alias("week_start")
-    ).agg(F.count(F.lit(1)).alias("finished"), F.count(F.when(FAIL, 1)).alias("failed"))
+    ).agg(F.count(F.lit(1)).alias("finished"), F.count(F.when(failed(), 1)).alias("failed"))
     own = ownership(extracts).select("repository_id", "tenant_uid")
     out = per_repo.join(own, "repository_id").groupBy("tenant_uid", "week_start").agg(
         F.sum("finished").alias("finished"), F.sum("failed").alias("failed")
@@ -129,7 +133,7 @@ def top_failing_repositories(
     Ties at the boundary go to the smaller repository id. Failures are counted per
     repository first; only the top k rows are ordered (per-partition top-k, then merge).
     """
-    s = extracts["scan_history"].where(FAIL)
+    s = extracts["scan_history"].where(failed())
     if start is not None:
         s = s.where(F.col("started_on") >= F.lit(start.isoformat()).cast("timestamp"))
     if end is not None:
@@ -158,7 +162,7 @@ FROM r LEFT JOIN repositories p ON p.id = r.repository_id WHERE r.rank <= 20
 def failed_step_counts(extracts: Extracts) -> DataFrame:
     """Failed scans per UTC month and step (the step text before its first line break or
     ':', white space trimmed)."""
-    s = extracts["scan_history"].where(FAIL)
+    s = extracts["scan_history"].where(failed())
     head = F.split(F.col("current_step"), "[\\n:]", 2).getItem(0)
     step = F.regexp_replace(head, "^\\s+|\\s+$", "")
     return s.groupBy(
@@ -274,7 +278,7 @@ def rolling_failure_rate_24h(extracts: Extracts) -> DataFrame:
     hourly = (
         extracts["scan_history"].where(F.col("started_on").isNotNull())
         .groupBy(F.date_trunc("hour", "started_on").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("scans"), F.count(F.when(FAIL, 1)).alias("failed"))
+        .agg(F.count(F.lit(1)).alias("scans"), F.count(F.when(failed(), 1)).alias("failed"))
     )
     spread = hourly.select(
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("back"), "hour", "scans", "failed"
@@ -316,7 +320,7 @@ def scan_failure_anomalies(extracts: Extracts, baseline_days: int = 28, sigmas:
     """
     s = extracts["scan_history"].where(F.col("started_on").isNotNull())
     daily = s.groupBy(F.to_date("started_on").alias("day")).agg(
-        F.count(F.when(FAIL, 1)).alias("failures")
+        F.count(F.when(failed(), 1)).alias("failures")
     )
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
@@ -407,7 +411,7 @@ def scan_sessions(extracts: Extracts, gap_minutes: int = 60) -> DataFrame:
     return marked.groupBy("repository_id", "session_start").agg(
         F.max("started_on").alias("session_end"),
         F.count(F.lit(1)).alias("scans"),
-        F.count(F.when(FAIL, 1)).alias("failures"),
+        F.count(F.when(failed(), 1)).alias("failures"),
     )
 
 
@@ -437,15 +441,15 @@ def failure_streaks(extracts: Extracts) -> DataFrame:
     seq = previous_and_position(s, "repository_id", "started_on", ["id"])
     anchored = running_max(
         seq, "repository_id", "started_on", ["id"],
-        F.when(~FAIL | F.col("status").isNull(), F.col("_pos")), "_anchor",
+        F.when(~failed() | F.col("status").isNull(), F.col("_pos")), "_anchor",
     )
     per_repo = anchored.groupBy("repository_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(~FAIL | F.col("status").isNull(), F.col("_pos"))).alias("_last_ok"),
-        F.count(F.when(FAIL, 1)).alias("_fails"),
+        F.max(F.when(~failed() | F.col("status").isNull(), F.col("_pos"))).alias("_last_ok"),
+        F.count(F.when(failed(), 1)).alias("_fails"),
     )
     streaks = (
-        anchored.where(FAIL)
+        anchored.where(failed())
         .groupBy("repository_id", F.coalesce(F.col("_anchor"), F.lit(0)).alias("_anchor"))
         .agg(F.count(F.lit(1)).alias("len"), F.min(F.struct("started_on", "id")).alias("first"))
     )

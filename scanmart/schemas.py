@@ -7,7 +7,28 @@ the run instant that loaded the row.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    FloatType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+SPARK_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "float": FloatType(),
+    "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "date": DateType(),
+}
 
 Column = tuple[str, str, bool, int | None]
 
@@ -141,7 +162,7 @@ def mart_columns(table: str) -> list[Column]:
 def mart_schema(table: str) -> StructType:
     return StructType(
         [
-            StructField(name, _parse_datatype_string(type_), nullable)
+            StructField(name, SPARK_TYPES[type_], nullable)
             for name, type_, nullable, _ in mart_columns(table)
         ]
     )

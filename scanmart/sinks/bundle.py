@@ -7,9 +7,8 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-BUNDLE_MANIFEST = StructType.fromDDL("report string, folder string, rows long, run string")
+BUNDLE_MANIFEST = "report string, folder string, rows long, run string"
 
 
 def folder_name(sheet: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from scanmart.sinks.fs import path_exists
 
-MANIFEST_SCHEMA = StructType.fromDDL(
+MANIFEST_SCHEMA = (
     "table string, run_id string, path string, rows long, as_of string, published_at string"
 )
 
