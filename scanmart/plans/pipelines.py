@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,7 @@ def refresh_mart(
     run_id: str | None = None,
     tables: Sequence[str] = MART_ORDER,
     raise_on_failure: bool = True,
+    parallel_loads: int = 4,
 ) -> DataFrame:
     """Rebuild mart tables as one full refresh; returns (table, status, rows).
 
@@ -56,16 +58,21 @@ def refresh_mart(
     """
     spark = extracts.spark
     run_id = run_id or new_run_id(cfg.as_of)
-    outcomes = []
-    for table in tables:
+
+    def load(table: str) -> tuple[str, str, int | None]:
         try:
             df = LOADS[table](extracts, cfg)
             path, rows = store.write(table, df, run_id)
             store.publish([(table, run_id, path, rows)], cfg.as_of_text)
-            outcomes.append((table, "ok", rows))
+            return table, "ok", rows
         except Exception as err:
             log.error("load of %s failed: %s", table, err)
-            outcomes.append((table, "failed", None))
+            return table, "failed", None
+
+    # Tables are independent: their jobs are submitted concurrently so that small tables
+    # do not leave the cluster idle; each publishes as soon as it is written.
+    with ThreadPoolExecutor(max_workers=parallel_loads) as pool:
+        outcomes = list(pool.map(load, tables))
     result = spark.createDataFrame(outcomes, "table string, status string, rows long")
     if raise_on_failure and any(s == "failed" for _, s, _ in outcomes):
         raise RunFailed("mart refresh failed for some tables", result)
@@ -118,13 +125,14 @@ def create_mart_tables(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     Returns one row per column: (table, position, column, type, nullable).
     """
     published = {r["table"] for r in store.manifest().select("table").distinct().collect()}
-    entries = []
-    for table in MART_TABLES:
-        if table in published:
-            continue
-        empty = spark.createDataFrame([], mart_schema(table))
-        path, rows = store.write(table, empty, "created")
-        entries.append((table, "created", path, rows))
+
+    def create(table: str):
+        path, rows = store.write(table, spark.createDataFrame([], mart_schema(table)), "created")
+        return table, "created", path, rows
+
+    missing = [t for t in MART_TABLES if t not in published]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        entries = list(pool.map(create, missing))
     if entries:
         store.publish(entries, "")
     rows = [

@@ -189,6 +189,8 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         .join(scan_rows, "repository_id")
         .join(loc_rows, "uid")
         .withColumn("weight", F.col("scan_rows") * F.col("lang_rows") * F.col("loc_rows"))
+        # Feeds three aggregates below; materialised once (one row per counted pair).
+        .checkpoint(eager=True)
     )
     org_totals = repo_values.groupBy("organization_id").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -228,7 +230,9 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         .withColumnRenamed("org_id", "organization_id")
     )
     keys = ["tenant_uid", "organization", "role_name", "email", "license_expiry_date"]
-    # First per group and organization (membership rows of one organization collapse) ...
+    # First per group and organization (membership rows of one organization collapse;
+    # materialised once because both the group totals and the loc of multi-organization
+    # groups read it) ...
     per_org = people.groupBy(*keys, "organization_id").agg(
         F.sum("weight").alias("weight"),
         F.first("pairs").alias("pairs"),
@@ -238,7 +242,7 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         F.max("last_login_dt").alias("last_login"),
         F.max("member_status").alias("max_status"),
         F.max("package_name").alias("package_name"),
-    ).join(org_langs, "organization_id", "left")
+    ).join(org_langs, "organization_id", "left").checkpoint(eager=True)
     # ... then per group. A group spans several organizations only when a slug repeats
     # within a tenant; its loc is the sum of the distinct values over those organizations.
     groups = per_org.groupBy(*keys).agg(

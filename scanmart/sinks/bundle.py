@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,17 +35,27 @@ def export_bundle(
     """
     run = uuid.uuid4().hex
     base = os.path.join(root, date, run)
-    written = []
-    for sheet, df in reports.items():
+
+    def export(item):
+        sheet, df = item
         path = os.path.join(base, folder_name(sheet))
-        writer = df.write.mode("error")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-            rows = spark.read.option("header", True).csv(path).count()
-        else:
-            writer.format(fmt).save(path)
-            rows = spark.read.format(fmt).load(path).count()
-        written.append((sheet, path, rows, run))
+        # Cached so that the row count and the export share one computation.
+        df = df.persist()
+        try:
+            rows = df.count()
+            writer = df.write.mode("error")
+            if fmt == "csv":
+                writer.option("header", True).csv(path)
+            else:
+                writer.format(fmt).save(path)
+        finally:
+            df.unpersist()
+        return sheet, path, rows, run
+
+    # The reports are independent jobs; they run concurrently and the bundle is published
+    # only after all of them are written.
+    with ThreadPoolExecutor(max_workers=len(reports) or 1) as pool:
+        written = list(pool.map(export, reports.items()))
     manifest = spark.createDataFrame(written, BUNDLE_MANIFEST)
     manifest.coalesce(1).write.mode("append").json(os.path.join(root, date, "_manifest"))
     return spark.createDataFrame([(s, n) for s, _, n, _ in written], "report string, rows long")

@@ -11,6 +11,7 @@ The store works on any Hadoop-compatible file system and needs no rename support
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -25,6 +26,15 @@ MANIFEST_SCHEMA = (
 )
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,12 +55,17 @@ class SnapshotStore:
         return path, self.spark.read.parquet(path).count()
 
     def publish(self, entries: list[tuple[str, str, str, int]], as_of: str) -> None:
-        """Publish (table, run_id, path, rows) entries in one atomic manifest append."""
+        """Publish (table, run_id, path, rows) entries in one atomic manifest append.
+
+        Appends to one manifest are serialized: concurrent jobs writing into the same
+        folder would share the output committer's temporary directory.
+        """
         now = datetime.now(timezone.utc).isoformat()
         rows = [(t, r, p, n, as_of, now) for t, r, p, n in entries]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-            self.manifest_path
-        )
+        with _lock_for(self.manifest_path):
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+                self.manifest_path
+            )
 
     def manifest(self) -> DataFrame:
         if not path_exists(self.spark, self.manifest_path):  # nothing published yet
