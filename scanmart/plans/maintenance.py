@@ -7,6 +7,7 @@ leaves nothing visible and a rerun starts from the last published state.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,34 @@ def _published_batches(store: SnapshotStore, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+HIGH_WATER_SCHEMA = "table string, run_id string, max_id long, max_started_on timestamp, as_of string"
+
+
+def record_high_water_mark(store: SnapshotStore, table: str, run_id: str, cfg: RunConfig) -> None:
+    """Append the highest scan id and start time loaded so far to ``<root>/_high_water``.
+
+    The mark summarises progress for monitoring and for pruning later runs; whether a
+    row is new is still decided by comparing whole rows, because late rows can carry
+    lower ids and earlier start times than the mark.
+    """
+    loaded = _published_batches(store, table, mart_schema(table))
+    mark = loaded.agg(F.max("id").alias("max_id"), F.max("started_on").alias("max_started_on")).select(
+        F.lit(table).alias("table"), F.lit(run_id).alias("run_id"), "max_id", "max_started_on",
+        F.lit(cfg.as_of_text).alias("as_of"),
+    )
+    mark.coalesce(1).write.mode("append").json(os.path.join(store.root, "_high_water"))
+
+
 def incremental_scan_history_load(
     extracts: Extracts, store: SnapshotStore, cfg: RunConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Append to the mart scan history every distinct source row not loaded before.
 
     A row is new when no loaded row equals it in all source columns (NULLs equal).
-    New rows are written as one batch and published with a manifest row that records the
-    batch's size and the highest scan id loaded so far (the high-water mark), so a
-    stopped run leaves no visible partial batch and a rerun appends exactly the missing
-    rows. Returns one row: scanned, appended, total.
+    New rows are written as one batch and published with a manifest row, so a stopped
+    run leaves no visible partial batch and a rerun appends exactly the missing rows;
+    after each publish the high-water mark (highest id and start loaded) is recorded.
+    Returns one row: scanned, appended, total.
     """
     schema = mart_schema("repository_scan_history")
     table = "repository_scan_history"
@@ -53,6 +72,7 @@ def incremental_scan_history_load(
     path, appended = store.write(table, stamped, run_id)
     if appended:
         store.publish([(table, run_id, path, appended)], cfg.as_of_text)
+        record_high_water_mark(store, table, run_id, cfg)
     scanned = extracts["scan_history"].count()
     total = _published_batches(store, table, schema).count()
     return extracts.spark.createDataFrame(

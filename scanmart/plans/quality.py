@@ -144,6 +144,19 @@ def _failures(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows stored more than once, with their number of copies ``n``.
+
+    Two phases keep the shuffle small: a 64-bit hash of every row is counted first
+    (8 bytes per row, combined map-side), and only rows whose hash occurs more than once
+    are compared in full, which also settles hash collisions exactly.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
 def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -> DataFrame:
     """Count rule failures per raw table, column and rule; optionally write the failing
     rows (table, rule, the row as JSON) to ``quarantine_dir``. Source tables are only read.
@@ -152,7 +165,7 @@ def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -
     allows; characters, not bytes; list entries counted one by one), bad_json (non-null
     JSON text that does not parse), nan (metering.value is NaN) and duplicate_row (the
     extra copies of a row stored more than once). Each table is scanned once for its row
-    rules; duplicates come from one grouped count over all columns.
+    rules; duplicates come from :func:`duplicate_rows`.
     """
     spark = extracts.spark
     counts, quarantined = [], []
@@ -175,9 +188,7 @@ def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -
                 ).alias("x")
             ).select("x.*")
         )
-        dup = (
-            df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        )
+        dup = duplicate_rows(df)
         counts.append(
             dup.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("bad_rows")).select(
                 F.lit(table).alias("table"), F.lit("*").alias("column"), F.lit("duplicate_row").alias("rule"), "bad_rows"

@@ -22,9 +22,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="scanmart-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanmart-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
