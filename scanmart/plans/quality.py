@@ -18,14 +18,14 @@ def _orphans(child: DataFrame, parent: DataFrame, name: str) -> DataFrame:
     """(child, rows, orphans) for one reference; ``child`` and ``parent`` have column v.
 
     Values are counted per distinct value first, so a value repeated millions of times is
-    one row in the anti-join; the parent side is reduced to its distinct keys.
+    one row in the join; the parent side is reduced to its distinct keys.
     """
     per_value = child.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.where(F.col("v").isNotNull()).select("v").distinct()
-    missing = per_value.join(keys, "v", "left_anti")
-    total = per_value.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
-    orphans = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans"))
-    return total.crossJoin(orphans).select(F.lit(name).alias("child"), "rows", "orphans")
+    keys = parent.where(F.col("v").isNotNull()).select("v").distinct().withColumn("_hit", F.lit(True))
+    return per_value.join(keys, "v", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).alias("orphans"),
+    ).select(F.lit(name).alias("child"), "rows", "orphans")
 
 
 def check_references(extracts: Extracts) -> DataFrame:

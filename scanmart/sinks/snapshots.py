@@ -1,7 +1,7 @@
 """Published table snapshots with an append-only manifest.
 
-Each write goes to its own folder ``<root>/<table>/run_id=<run>``; nothing reads a folder
-until a manifest row names it. The manifest (``<root>/_manifest``) is a small JSON table
+Each write goes to its own folder ``<root>/<table>/run_id=<run>/attempt=<id>``; nothing
+reads a folder until a manifest row names it, and no write ever replaces existing files. The manifest (``<root>/_manifest``) is a small JSON table
 appended by one Spark job per publish, and a job's output files appear only when it
 commits, so a table is published atomically, a failed or interrupted write stays
 invisible, and the previously published snapshot remains the one readers see.
@@ -48,9 +48,13 @@ class SnapshotStore:
         return os.path.join(self.root, table, f"run_id={run_id}")
 
     def write(self, table: str, df: DataFrame, run_id: str) -> tuple[str, int]:
-        """Write an unpublished snapshot and return (path, rows written)."""
-        path = self.table_path(table, run_id)
-        df.write.mode("overwrite").parquet(path)
+        """Write an unpublished snapshot and return (path, rows written).
+
+        Every attempt writes a new folder under the run's folder and never replaces
+        existing files; an attempt that stopped midway stays unpublished and unread.
+        """
+        path = os.path.join(self.table_path(table, run_id), f"attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(path)
         # Parquet footers hold row counts, so counting the written files reads no data.
         return path, self.spark.read.parquet(path).count()
 
