@@ -151,7 +151,7 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per user and membership: repositories, lines of code, scans, languages, last login,
     package and a subscription label ('User Data Analysis'), after e-mail exclusions.
 
-    Semantics (kept from the original report):
+    Semantics:
 
     - A repository counts when it has a known language, a scan and a 'loc' license
       metric. Users reach organizations through their integrations; a user with no

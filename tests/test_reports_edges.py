@@ -1,4 +1,5 @@
-"""Boundary cases of the queue-health and usage reports on made-up rows."""
+"""Boundary cases of the queue-health and usage reports. All rows, names and e-mail
+addresses are made up for the tests."""
 
 import datetime as dt
 
@@ -8,7 +9,11 @@ from scanmart.sources import Extracts
 from tests.tables import write_extracts
 
 UTC = dt.timezone.utc
-T = lambda *a: dt.datetime(*a, tzinfo=UTC)
+
+
+def T(*parts):
+    return dt.datetime(*parts, tzinfo=UTC)
+
 
 OWNERS = {
     "tenants": [(1, "t-1", T(2022, 1, 1), None, "sub", False, "cloud", [])],
