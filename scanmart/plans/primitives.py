@@ -8,7 +8,7 @@ compose the same library pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
@@ -329,26 +329,29 @@ def run_window_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each repository's scans ranked newest first (rn 1 = latest start; NULL starts
     rank first; ties by highest id).
 
-    Computed without a per-repository window: positions come from the hour-bucketed
-    sequence operator over non-null starts, NULL starts are ranked among themselves,
+    Computed without a per-repository window: positions of dated scans come from the
+    hour-bucketed sequence operator, NULL starts are positioned by id in id-range buckets,
     and the two are combined with per-repository counts.
     """
     s = _x(spark, source_dir)["scan_history"].select("id", "repository_id", "started_on")
-    s = s.withColumn("_t", F.col("started_on"))
-    dated = s.where(F.col("_t").isNotNull())
-    undated = s.where(F.col("_t").isNull())
+    dated = s.where(F.col("started_on").isNotNull())
+    undated = s.where(F.col("started_on").isNull())
     nulls = undated.groupBy("repository_id").agg(F.count(F.lit(1)).alias("_nulls"))
     totals = dated.groupBy("repository_id").agg(F.count(F.lit(1)).alias("_dated"))
-    # Ascending position among dated rows; the descending rank counts back from the end.
-    seq = previous_and_position(dated, "repository_id", "_t", ["id"]).join(totals, "repository_id").join(
-        nulls, "repository_id", "left"
-    )
+    # Ascending positions; the descending rank counts back from the end.
+    seq = previous_and_position(dated, "repository_id", "started_on", ["id"]).join(
+        totals, "repository_id"
+    ).join(nulls, "repository_id", "left")
     ranked_dated = seq.select(
         "id", "repository_id", "started_on",
         (F.coalesce(F.col("_nulls"), F.lit(0)) + F.col("_dated") - F.col("_pos") + 1).alias("rn"),
     )
-    w = Window.partitionBy("repository_id").orderBy(F.desc("id"))
-    ranked_undated = undated.select("id", "repository_id", "started_on", F.row_number().over(w).alias("rn"))
+    by_id = previous_and_position(
+        undated, "repository_id", "id", [], bucket=F.floor(F.col("id") / 1_000_000)
+    ).join(nulls, "repository_id")
+    ranked_undated = by_id.select(
+        "id", "repository_id", "started_on", (F.col("_nulls") - F.col("_pos") + 1).alias("rn")
+    )
     return ranked_dated.unionByName(ranked_undated)
 
 
