@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
 from scanmart.functions import hours_between, seconds_between, week_start_sunday
 from scanmart.operators.ownership import ownership
-from scanmart.operators.sequence import previous_and_position, running_max
+from scanmart.operators.sequence import previous_and_position, running_max, with_bucket
 from scanmart.sources import Extracts
 
 
@@ -267,6 +267,39 @@ FROM scan_history GROUP BY ALL
 """
 
 
+def repository_language_trend(extracts: Extracts) -> DataFrame:
+    """Repositories per known language and UTC month of their first full scan: how
+    language adoption grows over time. First scans are one grouped minimum per
+    repository; language entries repeated within a repository count once."""
+    first = extracts["scan_history"].where(F.col("started_on").isNotNull()).groupBy("repository_id").agg(
+        F.min("started_on").alias("first_scan")
+    )
+    langs = extracts["codes"].where(F.col("kind") == "language").select(
+        F.col("id").alias("language_id"), F.col("name").alias("language")
+    )
+    entries = extracts["repositories"].select(
+        F.col("id").alias("repository_id"), F.explode("languages.language_id").alias("language_id")
+    ).distinct()
+    return (
+        entries.join(F.broadcast(langs), "language_id")
+        .join(first, "repository_id")
+        .groupBy("language_id", "language", F.trunc(F.to_date("first_scan"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("repositories"))
+    )
+
+
+REPOSITORY_LANGUAGE_TREND_SQL = """
+WITH f AS (SELECT repository_id, min(started_on) AS first_scan FROM scan_history
+           WHERE started_on IS NOT NULL GROUP BY 1),
+e AS (SELECT DISTINCT id AS repository_id, unnest(languages).language_id AS language_id FROM repositories),
+l AS (SELECT DISTINCT id AS language_id, name AS language FROM codes WHERE kind = 'language')
+SELECT e.language_id, l.language,
+       CAST(date_trunc('month', CAST(timezone('UTC', f.first_scan) AS DATE)) AS DATE) AS month,
+       count(*) AS repositories
+FROM e JOIN l USING (language_id) JOIN f USING (repository_id) GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------------- time windows
 def rolling_failure_rate_24h(extracts: Extracts) -> DataFrame:
     """Failure rate over sliding 24-hour windows [s, s + 24h) advanced hourly.
@@ -431,36 +464,36 @@ def failure_streaks(extracts: Extracts) -> DataFrame:
     """Longest run of consecutive failed scans per repository, when it began, and the run
     ending at the repository's latest scan.
 
-    Each row gets its position and the position of the latest non-failed row at or before
-    it; failed rows sharing that anchor form one streak, so streaks are found with a
-    grouped count, not by walking a repository's history in one task.
+    Every row is anchored to the latest non-failed scan at or before it, identified by its
+    (started_on, id); failed rows sharing an anchor form one streak. The anchor is a
+    running maximum computed per (repository, hour) with a carry from earlier hours, so
+    streaks come from a grouped count rather than from walking a repository's history in
+    one task. The current streak is the one anchored at the repository's last non-failed
+    scan (every later scan failed), or 0 when no failure follows it.
     """
     s = distinct_scans(extracts, "repository_id", "started_on", "status").where(
         F.col("started_on").isNotNull()
     )
-    seq = previous_and_position(s, "repository_id", "started_on", ["id"])
+    ok = ~failed() | F.col("status").isNull()
+    mark = F.struct(F.col("started_on").alias("t"), F.col("id").alias("i"))
     anchored = running_max(
-        seq, "repository_id", "started_on", ["id"],
-        F.when(~failed() | F.col("status").isNull(), F.col("_pos")), "_anchor",
-    )
-    per_repo = anchored.groupBy("repository_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(~failed() | F.col("status").isNull(), F.col("_pos"))).alias("_last_ok"),
-        F.count(F.when(failed(), 1)).alias("_fails"),
+        with_bucket(s, "started_on"), "repository_id", "started_on", ["id"], F.when(ok, mark), "_anchor"
     )
     streaks = (
         anchored.where(failed())
-        .groupBy("repository_id", F.coalesce(F.col("_anchor"), F.lit(0)).alias("_anchor"))
-        .agg(F.count(F.lit(1)).alias("len"), F.min(F.struct("started_on", "id")).alias("first"))
+        .groupBy("repository_id", "_anchor")
+        .agg(F.count(F.lit(1)).alias("len"), F.min("started_on").alias("first"))
     )
-    best = streaks.groupBy("repository_id").agg(
-        F.max(F.struct(F.col("len"), (-F.unix_micros(F.col("first.started_on"))).alias("neg"))).alias("b")
+    last_ok = s.groupBy("repository_id").agg(F.max(F.when(ok, mark)).alias("_last_ok"))
+    per_repo = streaks.join(last_ok, "repository_id").groupBy("repository_id").agg(
+        F.max(F.struct(F.col("len"), (-F.unix_micros("first")).alias("neg"))).alias("b"),
+        F.max(F.when(F.col("_anchor").eqNullSafe(F.col("_last_ok")), F.col("len"))).alias("cur"),
     )
-    return best.join(per_repo.where(F.col("_fails") > 0), "repository_id").select(
+    return per_repo.select(
         "repository_id",
         F.col("b.len").cast("int").alias("longest"),
         F.timestamp_micros(-F.col("b.neg")).alias("streak_start"),
-        (F.col("_n") - F.coalesce(F.col("_last_ok"), F.lit(0))).cast("int").alias("current"),
+        F.coalesce(F.col("cur"), F.lit(0)).cast("int").alias("current"),
     )
 
 
@@ -534,6 +567,7 @@ run_top_failing_repositories = _run(top_failing_repositories)
 run_failed_step_counts = _run(failed_step_counts)
 run_stale_repositories = _run(stale_repositories)
 run_language_usage = _run(language_usage)
+run_repository_language_trend = _run(repository_language_trend)
 run_rolling_failure_rate_24h = _run(rolling_failure_rate_24h)
 run_scan_failure_anomalies = _run(scan_failure_anomalies)
 run_scan_gaps_per_repository = _run(scan_gaps_per_repository)
