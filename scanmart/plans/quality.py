@@ -14,58 +14,81 @@ from scanmart.sources.extracts import RAW_TABLES
 
 
 # ------------------------------------------------------------------------ references
-def _orphans(child: DataFrame, parent: DataFrame, name: str) -> DataFrame:
-    """(child, rows, orphans) for one reference; ``child`` and ``parent`` have column v.
-
-    Values are counted per distinct value first, so a value repeated millions of times is
-    one row in the join; the parent side is reduced to its distinct keys.
-    """
-    per_value = child.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.where(F.col("v").isNotNull()).select("v").distinct().withColumn("_hit", F.lit(True))
-    return per_value.join(keys, "v", "left").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).alias("orphans"),
-    ).select(F.lit(name).alias("child"), "rows", "orphans")
-
-
 def check_references(extracts: Extracts) -> DataFrame:
     """Rows (or list entries) with a non-null reference, and those matching no parent,
-    for every reference between the raw tables."""
+    for every reference between the raw tables.
+
+    All references are checked in one plan: child values of every reference are tagged
+    with the reference and its parent key set and counted per distinct value (so a value
+    repeated millions of times is one row), then joined once to the tagged distinct
+    parent keys and summed per reference. Keys are compared as text, which is exact for
+    the integer ids and the uids alike.
+    """
     e = extracts
 
     def code(kind: str) -> DataFrame:
         return e["codes"].where(F.col("kind") == kind).select(F.col("id").alias("v"))
 
-    tenants_id = e["tenants"].select(F.col("id").alias("v"))
-    tenants_uid = e["tenants"].select(F.col("uid").alias("v"))
-    repos_id = e["repositories"].select(F.col("id").alias("v"))
-    repos_uid = e["repositories"].select(F.col("uid").alias("v"))
-    refs = [
-        ("organizations.tenant_id", e["organizations"].select(F.col("tenant_id").alias("v")), tenants_id),
+    parents = {
+        "tenants.id": e["tenants"].select(F.col("id").alias("v")),
+        "tenants.uid": e["tenants"].select(F.col("uid").alias("v")),
+        "users.id": e["users"].select(F.col("id").alias("v")),
+        "codes.role": code("role"),
+        "codes.package": code("package"),
+        "codes.language": code("language"),
+        "organizations.id": e["organizations"].select(F.col("id").alias("v")),
+        "repositories.id": e["repositories"].select(F.col("id").alias("v")),
+        "repositories.uid": e["repositories"].select(F.col("uid").alias("v")),
+        "review_requests.id": e["review_requests"].select(F.col("id").alias("v")),
+    }
+    children = [
+        ("organizations.tenant_id", e["organizations"].select(F.col("tenant_id").alias("v")), "tenants.id"),
         ("organizations.members.user_id",
-         e["organizations"].select(F.explode("members.user_id").alias("v")),
-         e["users"].select(F.col("id").alias("v"))),
+         e["organizations"].select(F.explode("members.user_id").alias("v")), "users.id"),
         ("organizations.members.role_id",
-         e["organizations"].select(F.explode("members.role_id").alias("v")), code("role")),
+         e["organizations"].select(F.explode("members.role_id").alias("v")), "codes.role"),
         ("tenants.licenses.package_id",
-         e["tenants"].select(F.explode("licenses.package_id").alias("v")), code("package")),
-        ("repositories.organization_id", e["repositories"].select(F.col("organization_id").alias("v")),
-         e["organizations"].select(F.col("id").alias("v"))),
+         e["tenants"].select(F.explode("licenses.package_id").alias("v")), "codes.package"),
+        ("repositories.organization_id",
+         e["repositories"].select(F.col("organization_id").alias("v")), "organizations.id"),
         ("repositories.languages.language_id",
-         e["repositories"].select(F.explode("languages.language_id").alias("v")), code("language")),
-        ("scan_history.repository_id", e["scan_history"].select(F.col("repository_id").alias("v")), repos_id),
-        ("scan_queue.repository_id", e["scan_queue"].select(F.col("repository_id").alias("v")), repos_id),
-        ("review_requests.repository_uid", e["review_requests"].select(F.col("repository_uid").alias("v")), repos_uid),
-        ("pr_queue.repository_uid", e["pr_queue"].select(F.col("repository_uid").alias("v")), repos_uid),
-        ("usage_snapshots.repository_uid", e["usage_snapshots"].select(F.col("repository_uid").alias("v")), repos_uid),
+         e["repositories"].select(F.explode("languages.language_id").alias("v")), "codes.language"),
+        ("scan_history.repository_id", e["scan_history"].select(F.col("repository_id").alias("v")), "repositories.id"),
+        ("scan_queue.repository_id", e["scan_queue"].select(F.col("repository_id").alias("v")), "repositories.id"),
+        ("review_requests.repository_uid",
+         e["review_requests"].select(F.col("repository_uid").alias("v")), "repositories.uid"),
+        ("pr_queue.repository_uid", e["pr_queue"].select(F.col("repository_uid").alias("v")), "repositories.uid"),
+        ("usage_snapshots.repository_uid",
+         e["usage_snapshots"].select(F.col("repository_uid").alias("v")), "repositories.uid"),
         ("metering.ident",
-         e["metering"].where(F.col("metric") == "loc").select(F.col("ident").alias("v")), repos_uid),
-        ("metering.tenant_uid", e["metering"].select(F.col("tenant_uid").alias("v")), tenants_uid),
-        ("usage_snapshots.tenant_uid", e["usage_snapshots"].select(F.col("tenant_uid").alias("v")), tenants_uid),
-        ("pr_queue.review_request_id", e["pr_queue"].select(F.col("review_request_id").alias("v")),
-         e["review_requests"].select(F.col("id").alias("v"))),
+         e["metering"].where(F.col("metric") == "loc").select(F.col("ident").alias("v")), "repositories.uid"),
+        ("metering.tenant_uid", e["metering"].select(F.col("tenant_uid").alias("v")), "tenants.uid"),
+        ("usage_snapshots.tenant_uid", e["usage_snapshots"].select(F.col("tenant_uid").alias("v")), "tenants.uid"),
+        ("pr_queue.review_request_id",
+         e["pr_queue"].select(F.col("review_request_id").alias("v")), "review_requests.id"),
     ]
-    return reduce(DataFrame.unionByName, [_orphans(c, p, n) for n, c, p in refs])
+    values = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(F.lit(name).alias("child"), F.lit(parent).alias("parent"), F.col("v").cast("string").alias("v"))
+            for name, df, parent in children
+        ],
+    ).where(F.col("v").isNotNull())
+    per_value = values.groupBy("child", "parent", "v").agg(F.count(F.lit(1)).alias("n"))
+    keys = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("parent"), F.col("v").cast("string").alias("v")) for name, df in parents.items()],
+    ).where(F.col("v").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    counted = per_value.join(keys, ["parent", "v"], "left").groupBy("child").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("_hit").isNull(), F.col("n")).otherwise(F.lit(0))).alias("orphans"),
+    )
+    names = e.spark.createDataFrame([(name,) for name, _, _ in children], "child string")
+    return names.join(counted, "child", "left").select(
+        "child",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans"),
+    )
 
 
 def _ref_sql(name: str, child: str, parent: str) -> str:
