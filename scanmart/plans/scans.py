@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
 from scanmart.functions import hours_between, seconds_between, week_start_sunday
 from scanmart.operators.ownership import ownership
-from scanmart.operators.sequence import previous_and_position, running_max, with_bucket
+from scanmart.operators.sequence import BUCKET, previous_and_position, running_max, with_bucket
 from scanmart.sources import Extracts
 
 
@@ -430,16 +430,39 @@ FROM g GROUP BY 1 HAVING count(*) >= 2
 
 def scan_sessions(extracts: Extracts, gap_minutes: int = 60) -> DataFrame:
     """Activity sessions per repository: a scan starting more than ``gap_minutes`` after
-    the previous start opens a new session (an equal gap does not)."""
-    s = distinct_scans(extracts, "repository_id", "started_on", "status").where(
-        F.col("started_on").isNotNull()
-    )
-    seq = previous_and_position(s, "repository_id", "started_on", ["id"])
-    opens = F.col("_prev_ts").isNull() | (
-        F.col("started_on") > F.col("_prev_ts") + F.make_dt_interval(mins=F.lit(gap_minutes))
+    the previous start opens a new session (an equal gap does not).
+
+    One bucketed pass: within each (repository, hour) a window finds the previous start
+    and the latest session opening so far; a per-hour summary (first and last start, the
+    latest opening after the first row) decides with a window over hours whether each
+    hour's first scan opens a session and which opening carries into later hours.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    s = with_bucket(
+        distinct_scans(extracts, "repository_id", "started_on", "status").where(F.col("started_on").isNotNull()),
+        "started_on",
+    )
+    w = Window.partitionBy("repository_id", BUCKET).orderBy("started_on", "id")
+    prev = F.lag("started_on").over(w)
+    rows = s.withColumn(
+        "_open", F.when(prev.isNotNull() & (F.col("started_on") > prev + gap), F.col("started_on"))
+    ).withColumn("_local", F.max("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = rows.groupBy("repository_id", BUCKET).agg(
+        F.min("started_on").alias("_first"), F.max("started_on").alias("_last"), F.max("_open").alias("_opens")
+    )
+    wb = Window.partitionBy("repository_id").orderBy(BUCKET)
+    before = F.lag("_last").over(wb)
+    hours = per_bucket.withColumn(
+        "_first_opens", before.isNull() | (F.col("_first") > before + gap)
+    ).withColumn(
+        "_bucket_open", F.greatest("_opens", F.when(F.col("_first_opens"), F.col("_first")))
+    ).select(
+        "repository_id", BUCKET,
+        F.when(F.col("_first_opens"), F.col("_first")).alias("_first_open"),
+        F.max("_bucket_open").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    marked = running_max(
-        seq, "repository_id", "started_on", ["id"], F.when(opens, F.col("started_on")), "session_start"
+    marked = rows.join(hours, ["repository_id", BUCKET]).withColumn(
+        "session_start", F.greatest("_local", "_first_open", "_carry")
     )
     return marked.groupBy("repository_id", "session_start").agg(
         F.max("started_on").alias("session_end"),
