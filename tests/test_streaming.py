@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from scanmart.config import use_utc
+from scanmart.operators.ownership import ownership
 from scanmart.plans import tenants
 from scanmart.plans.reports import stuck_scans
 from scanmart.sources import Extracts
@@ -66,17 +67,33 @@ def test_stuck_alerts_equal_report(spark, sf001):
     use_utc(spark)
     paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
     got = jobs.stream_stuck_scan_alerts(spark, sf001, paths)
-    report = stuck_scans(Extracts(spark, sf001))
-    assert got.count() == report.count()
-
-
-def test_pr_failures_stop_nothing(spark, sf001):
+    report = stuck_scans(Extracts(spark, sf001)).select(
+        "scan_id", "repository_uid", "module_name", "status", "started_on", "updated_on",
+        "organization_slug", "tenant_uid", "scan_age",
+    )
+    as_text = got.select(
+        "scan_id", "repository_uid", "module_name", "status",
+        F.concat(F.col("started_on").cast("string"), F.lit("+00")).alias("started_on"),
+        F.concat(F.col("updated_on").cast("string"), F.lit("+00")).alias("updated_on"),
+        "organization_slug", "tenant_uid", "scan_age",
+    )
+    _same(as_text, report)
+
+
+def test_pr_failures_equal_batch(spark, odd):
     use_utc(spark)
+    folder, path, rest = _arriving(spark, odd, "pr_queue", F.col("id") % 2 == 0)
     paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
-    got = jobs.stream_pr_failures(spark, sf001, paths)
-    assert got.where("reason is null").count() <= got.count()
-    assert set(got.columns) == {"id", "review_request_id", "tenant_uid", "organization", "repository_uid",
-                                "created_on", "reason"}
+    jobs.stream_pr_failures(spark, folder, paths)
+    rest.coalesce(1).write.mode("append").parquet(path)
+    got = jobs.stream_pr_failures(spark, folder, paths)
+    x = Extracts(spark, odd)
+    own = ownership(x).select("repository_uid", "organization_slug", "tenant_uid")
+    want = x["pr_queue"].where("status = 'FAIL'").join(own, "repository_uid").select(
+        "id", "review_request_id", "tenant_uid", F.col("organization_slug").alias("organization"),
+        "repository_uid", "created_on", F.get_json_object("meta", "$.message").alias("reason"),
+    )
+    _same(got, want)
 
 
 def test_invalid_deletion_json_stops_stream(spark):
