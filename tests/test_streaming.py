@@ -19,9 +19,12 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _arriving(spark, source, table, split):
-    """A folder where ``table`` first holds the rows before ``split`` and later the rest."""
+def _arriving(spark, source, table, split, static=()):
+    """A folder where ``table`` first holds the rows before ``split`` and later the rest;
+    ``static`` tables are copied whole."""
     folder = tempfile.mkdtemp(prefix="scanmart-stream-src-")
+    for name in static:
+        Extracts(spark, source)[name].write.parquet(os.path.join(folder, f"{name}.parquet"))
     df = Extracts(spark, source)[table]
     path = os.path.join(folder, f"{table}.parquet")
     df.where(split).coalesce(1).write.parquet(path)
@@ -82,7 +85,9 @@ def test_stuck_alerts_equal_report(spark, sf001):
 
 def test_pr_failures_equal_batch(spark, odd):
     use_utc(spark)
-    folder, path, rest = _arriving(spark, odd, "pr_queue", F.col("id") % 2 == 0)
+    folder, path, rest = _arriving(
+        spark, odd, "pr_queue", F.col("id") % 2 == 0, ("repositories", "organizations", "tenants")
+    )
     paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
     jobs.stream_pr_failures(spark, folder, paths)
     rest.coalesce(1).write.mode("append").parquet(path)
