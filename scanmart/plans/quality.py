@@ -182,58 +182,41 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -> DataFrame:
     """Count rule failures per raw table, column and rule; optionally write the failing
-    rows (table, rule, the row as JSON) to ``quarantine_dir``. Source tables are only read.
+    rows (table, column, rule, the row as JSON) to ``quarantine_dir``. Source tables are
+    only read.
 
     Rules: null_key (first column NULL), too_long (text longer than its mart column
     allows; characters, not bytes; list entries counted one by one), bad_json (non-null
     JSON text that does not parse), nan (metering.value is NaN) and duplicate_row (the
-    extra copies of a row stored more than once). Each table is scanned once for its row
-    rules; duplicates come from :func:`duplicate_rows`.
+    extra copies of a row stored more than once, from :func:`duplicate_rows`).
+
+    Each table is scanned once for its row rules: every row yields one record per rule it
+    breaks (with the number of offending entries), so the quarantine is written in a
+    single pass and the counts are then read back from it.
     """
     spark = extracts.spark
-    counts, quarantined = [], []
+    records = []
     for table in RAW_TABLES:
         df = extracts[table]
         rules = _failures(table, df)
-        flagged = df.select(
+        checks = F.array(*[
+            F.struct(F.lit(c).alias("column"), F.lit(r).alias("rule"), cond.cast("long").alias("bad"))
+            for c, r, cond in rules
+        ])
+        broken = df.select(
+            F.explode(F.filter(checks, lambda x: x["bad"] > 0)).alias("x"),
             F.to_json(F.struct(*df.columns)).alias("row"),
-            *[cond.alias(f"_f{i}") for i, (_, _, cond) in enumerate(rules)],
-        )
-        sums = flagged.agg(*[F.sum(f"_f{i}").alias(f"_f{i}") for i in range(len(rules))])
-        counts.append(
-            sums.select(
-                F.explode(
-                    F.array(*[
-                        F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"),
-                                 F.lit(r).alias("rule"), F.col(f"_f{i}").cast("long").alias("bad_rows"))
-                        for i, (c, r, _) in enumerate(rules)
-                    ])
-                ).alias("x")
-            ).select("x.*")
-        )
-        dup = duplicate_rows(df)
-        counts.append(
-            dup.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("bad_rows")).select(
-                F.lit(table).alias("table"), F.lit("*").alias("column"), F.lit("duplicate_row").alias("rule"), "bad_rows"
-            )
+        ).select(F.lit(table).alias("table"), "x.column", "x.rule", "x.bad", "row")
+        dup = duplicate_rows(df).select(
+            F.lit(table).alias("table"), F.lit("*").alias("column"), F.lit("duplicate_row").alias("rule"),
+            (F.col("n") - 1).alias("bad"), F.to_json(F.struct(*df.columns)).alias("row"),
         )
-        if quarantine_dir is not None:
-            for i, (c, r, _) in enumerate(rules):
-                quarantined.append(
-                    flagged.where(F.col(f"_f{i}") > 0).select(
-                        F.lit(table).alias("table"), F.lit(c).alias("column"), F.lit(r).alias("rule"), "row"
-                    )
-                )
-            quarantined.append(
-                dup.select(
-                    F.lit(table).alias("table"), F.lit("*").alias("column"), F.lit("duplicate_row").alias("rule"),
-                    F.to_json(F.struct(*df.columns)).alias("row"),
-                )
-            )
-    result = reduce(DataFrame.unionByName, counts).where(F.col("bad_rows") > 0)
+        records.append(broken.unionByName(dup))
+    failures = reduce(DataFrame.unionByName, records)
     if quarantine_dir is not None:
-        reduce(DataFrame.unionByName, quarantined).write.mode("error").partitionBy("table").parquet(quarantine_dir)
-    return result
+        failures.write.mode("error").partitionBy("table").parquet(quarantine_dir)
+        failures = spark.read.parquet(quarantine_dir)
+    return failures.groupBy("table", "column", "rule").agg(F.sum("bad").cast("long").alias("bad_rows"))
 
 
 def run_check_references(spark: SparkSession, source_dir: str) -> DataFrame:

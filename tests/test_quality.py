@@ -36,4 +36,4 @@ def test_rules_and_quarantine(spark):
         ("organizations", "members.status", "too_long"): 1,
     }
     q = spark.read.parquet(quarantine)
-    assert q.count() == 7 and set(q.columns) == {"table", "column", "rule", "row"}
+    assert q.count() == 7 and set(q.columns) == {"table", "column", "rule", "bad", "row"}
