@@ -540,15 +540,37 @@ FROM b JOIN t USING (repository_id) WHERE b.r = 1
 
 
 # ------------------------------------------------------------------------ approximate
-def approx_daily_active_repositories(extracts: Extracts, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct repositories (HyperLogLog++, relative standard deviation
-    ``rsd``) and exact scan rows per UTC day. Sketches merge map-side, so a busy day or
-    repository costs no more than a small sketch per task."""
-    s = extracts["scan_history"].where(F.col("started_on").isNotNull())
-    return s.groupBy(F.to_date("started_on").alias("day")).agg(
-        F.approx_count_distinct("repository_id", rsd).alias("repositories"),
+def approx_daily_active_repositories(
+    extracts: Extracts, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Estimated distinct repositories and exact scan rows per UTC day.
+
+    Distinct repositories come from a HyperLogLog++ sketch (relative standard deviation
+    ``rsd``) that merges map-side, so a busy day costs one small sketch per task. At small
+    cardinalities one register collision already moves an estimate by more than a few
+    percent, so days whose estimate is under ``exact_below`` are counted exactly from
+    their (day, repository) pairs, which are few on such days.
+    """
+    s = extracts["scan_history"].where(F.col("started_on").isNotNull()).select(
+        F.to_date("started_on").alias("day"), "repository_id"
+    )
+    est = s.groupBy("day").agg(
+        F.approx_count_distinct("repository_id", rsd).alias("estimate"),
         F.count(F.lit(1)).alias("scans"),
     )
+    small = est.where(F.col("estimate") < exact_below).select("day")
+    # One row per day of history at most: a bounded broadcast.
+    exact = (
+        s.join(F.broadcast(small), "day")
+        .where(F.col("repository_id").isNotNull())
+        .select("day", "repository_id").distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, "day", "left").select(
+        "day",
+        F.coalesce(F.col("exact"), F.col("estimate"), F.lit(0)).cast("long").alias("repositories"),
+        "scans",
+    )
 
 
 def approx_scan_duration_quantiles(extracts: Extracts, accuracy: int = 10_000) -> DataFrame:
