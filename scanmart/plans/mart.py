@@ -193,6 +193,86 @@ def load_deleted_accounts(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -
     return conform(numbered, "deleted_account_details", cfg.as_of_ntz())
 
 
+# DuckDB statements of the loads over the raw extracts, with the default run instant.
+_STAMP = "TIMESTAMP '2024-01-26 12:00:00' AS last_job_date"
+
+
+def _utc_midnight(col: str) -> str:
+    return f"CAST(CAST(timezone('UTC', {col}) AS DATE) AS TIMESTAMP)"
+
+
+LOAD_TENANT_SQL = f"""
+SELECT id AS tenant_id, uid, created_dt, updated_dt, subdomain, is_trial, type, {_STAMP} FROM tenants
+"""
+LOAD_LANGUAGE_SQL = f"SELECT id, name, {_STAMP} FROM codes WHERE kind = 'language'"
+LOAD_LICENSE_METRICS_SQL = f"""
+SELECT id, tenant_uid, metric, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, ident, {_STAMP}
+FROM metering
+"""
+LOAD_ORGANIZATION_SQL = f"""
+SELECT DISTINCT o.id, o.uid, o.name, o.slug, o.type, o.status,
+       timezone('UTC', {_utc_midnight('o.deleted_dt')}) AS deleted_dt, o.tenant_id, c.name AS package_name,
+       {_utc_midnight('l.lic.created_dt')} AS license_created_date,
+       {_utc_midnight('l.lic.expiry_dt')} AS license_expiry_date, {_STAMP}
+FROM organizations o
+JOIN (SELECT id AS tid, unnest(licenses) AS lic FROM tenants) l ON l.tid = o.tenant_id
+JOIN codes c ON c.kind = 'package' AND c.id = l.lic.package_id
+"""
+LOAD_ORGANIZATION_USER_SQL = f"""
+SELECT m.m.id AS id, m.organization_id, m.m.user_id AS user_id, m.m.status AS status,
+       m.m.created_dt AS created_dt, c.name AS role_name, CAST(NULL AS TIMESTAMPTZ) AS updated_dt, {_STAMP}
+FROM (SELECT id AS organization_id, unnest(members) AS m FROM organizations) m
+JOIN codes c ON c.kind = 'role' AND c.id = m.m.role_id
+"""
+LOAD_REPOSITORY_SQL = f"""
+SELECT id, organization_id, uid, name, has_snapshot, created_dt, updated_dt, is_deleted, repo_meta, type,
+       {_STAMP}
+FROM repositories
+"""
+LOAD_REPOSITORY_LANGUAGE_SQL = f"""
+SELECT e.l.id AS id, e.repository_id, e.l.language_id AS language_id, {_STAMP}
+FROM (SELECT id AS repository_id, unnest(languages) AS l FROM repositories) e
+"""
+LOAD_REPOSITORY_SCAN_HISTORY_SQL = f"""
+SELECT id, scan_id, repository_id, started_on, ended_on, current_step, status, is_completed, {_STAMP}
+FROM scan_history
+"""
+LOAD_USER_SQL = f"SELECT id, email, created_dt, {_STAMP} FROM users"
+LOAD_USER_INTEGRATION_SQL = f"""
+SELECT e.i.id AS id, e.user_id, e.i.master_integration_id AS master_integration_id, e.i.status AS status,
+       e.i.created_dt AS created_dt, e.i.updated_dt AS updated_dt, e.i.last_login_dt AS last_login_dt,
+       e.i.first_login_dt AS first_login_dt, {_STAMP}
+FROM (SELECT id AS user_id, unnest(integrations) AS i FROM users) e
+"""
+LOAD_REVIEW_REQUEST_QUEUE_SQL = f"""
+SELECT id, review_request_id, repository_uid, status, updated_on, created_on, {_STAMP} FROM pr_queue
+"""
+LOAD_REVIEW_REQUEST_SQL = f"""
+SELECT id, review_request_id, listened_on, repository_uid, {_STAMP} FROM review_requests
+"""
+LOAD_USAGE_HISTORY_SQL = f"""
+SELECT id, repository_uid, tenant_uid, snapshot_id, snapshot_time,
+       CAST(round(CAST(json_extract_string(data, '$.eloc') AS DECIMAL(38, 10)), 0) AS BIGINT) AS loc, {_STAMP}
+FROM usage_snapshots
+"""
+LOAD_DELETED_ACCOUNTS_SQL = f"""
+WITH d AS (
+  SELECT event_type,
+         json_extract_string(metadata, '$.old_value.user_name') AS user_name,
+         json_extract_string(metadata, '$.old_value.customer_id') AS customer_id,
+         json_extract_string(metadata, '$.old_value.email') AS email,
+         nullif(replace(replace(CAST(json_extract(metadata, '$.old_value.reasons') AS VARCHAR), '[', ''), ']', ''), 'null')
+           AS churn_info,
+         CAST(substr(json_extract_string(metadata, '$.old_value.created_dt'), 1, 10) AS DATE) AS account_created_dt,
+         CAST(timezone('UTC', created_dt) AS DATE) AS account_deleted_dt
+  FROM event_log WHERE event_type = 'ACCOUNT_DELETED')
+SELECT row_number() OVER (ORDER BY account_deleted_dt NULLS LAST, account_created_dt NULLS LAST,
+         customer_id NULLS LAST, email NULLS LAST, user_name NULLS LAST, churn_info NULLS LAST) AS id,
+       event_type, user_name, customer_id, email, churn_info, account_created_dt, account_deleted_dt, {_STAMP}
+FROM d
+"""
+
+
 LOADS: dict[str, Callable[[Extracts, RunConfig], DataFrame]] = {
     "tenant": load_tenant,
     "language": load_language,
