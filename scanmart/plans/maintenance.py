@@ -177,6 +177,23 @@ def snapshot_diff(older: Mart, newer: Mart, tables=tuple(LOADS)) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# DuckDB statements of the first run against an empty mart or state table.
+INCREMENTAL_SCAN_HISTORY_LOAD_SQL = """
+SELECT (SELECT count(*) FROM scan_history) AS scanned,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM scan_history)) AS appended,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM scan_history)) AS total
+"""
+UPSERT_REPOSITORIES_SQL = "SELECT id, 'insert' AS action FROM repositories"
+UPSERT_PR_QUEUE_LATEST_SQL = """
+SELECT id, review_request_id, repository_uid, status, updated_on, created_on, session_id,
+       source_commit_id, destination_commit_id, meta
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_on DESC NULLS LAST,
+             created_on DESC NULLS LAST, status DESC NULLS LAST, meta DESC NULLS LAST) AS rn
+      FROM pr_queue)
+WHERE rn = 1
+"""
+
+
 def run_incremental_scan_history_load(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load into a new, empty mart scan history under the shared folder."""
     use_utc(spark)

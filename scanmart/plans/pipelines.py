@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
+from scanmart.plans import mart as mart_sql
 from scanmart.plans import reports
 from scanmart.plans.mart import LOADS, Mart
 from scanmart.schemas import MART_TABLES, mart_columns, mart_schema
@@ -229,6 +230,34 @@ def daily_report_run(
     return result
 
 
+# DuckDB statements of the job outcomes on the given extracts (every load succeeds).
+def _count_sql(label: str, sql: str, status: bool = True) -> str:
+    mid = "'ok' AS status, " if status else ""
+    return f"SELECT '{label}' AS {'table' if status else 'report'}, {mid}count(*) AS rows FROM ({sql.strip()})"
+
+
+REFRESH_MART_SQL = "\nUNION ALL\n".join(
+    _count_sql(name, getattr(mart_sql, f"LOAD_{key.upper()}_SQL"))
+    for name, key in [
+        ("tenant", "tenant"), ("language", "language"), ("license_metrics", "license_metrics"),
+        ("organization", "organization"), ("organization_user", "organization_user"),
+        ("repository", "repository"), ("repository_language", "repository_language"),
+        ("repository_scan_history", "repository_scan_history"), ("user", "user"),
+        ("user_integration", "user_integration"), ("review_request_queue", "review_request_queue"),
+        ("review_request", "review_request"), ("usage_history", "usage_history"),
+        ("deleted_account_details", "deleted_accounts"),
+    ]
+)
+
+QUEUE_HEALTH_REPORTS_SQL = "\nUNION ALL\n".join(
+    _count_sql(sheet, sql, status=False)
+    for sheet, sql in zip(
+        QUEUE_SHEETS,
+        (reports.STUCK_SCANS_SQL, reports.STUCK_PR_SCANS_SQL, reports.FAILED_SCANS_SQL, reports.FAILED_PR_SCANS_SQL),
+    )
+)
+
+
 # ------------------------------------------------------------------------------ runners
 def run_refresh_mart(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Refresh a new mart under the shared folder and report each table's outcome."""

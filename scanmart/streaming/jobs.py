@@ -181,6 +181,52 @@ def stream_account_deletions(spark: SparkSession, source_dir: str, paths: Stream
     return spark.read.parquet(paths.sink)
 
 
+# DuckDB statements of the streams' final results over a whole table.
+STREAM_SCAN_STATUS_COUNTS_SQL = """
+SELECT date_trunc('hour', started_on) AS window_start, status, count(*) AS scans
+FROM scan_history WHERE started_on IS NOT NULL GROUP BY 1, 2
+"""
+STREAM_LATEST_USAGE_SQL = """
+SELECT repository_uid, snapshot_time, snapshot_id,
+       CAST(round(CAST(json_extract_string(data, '$.eloc') AS DECIMAL(38, 10)), 0) AS BIGINT) AS loc, snapshots
+FROM (SELECT *, row_number() OVER (PARTITION BY repository_uid
+             ORDER BY snapshot_time DESC, snapshot_id DESC, id DESC) AS rn,
+             count(*) OVER (PARTITION BY repository_uid) AS snapshots
+      FROM usage_snapshots)
+WHERE rn = 1
+"""
+STREAM_STUCK_SCAN_ALERTS_SQL = """
+SELECT q.scan_id, r.uid AS repository_uid, q.module_name, q.status, q.started_on, q.updated_on,
+       o.slug AS organization_slug, t.uid AS tenant_uid,
+       CAST(floor(epoch_us(TIMESTAMPTZ '2024-01-26 12:00:00+00' - q.started_on) / 3600000000) AS BIGINT) AS scan_age
+FROM scan_queue q
+JOIN repositories r ON r.id = q.repository_id
+JOIN organizations o ON r.organization_id = o.id
+JOIN tenants t ON t.id = o.tenant_id
+WHERE q.started_on <= TIMESTAMPTZ '2024-01-26 00:00:00+00'
+"""
+STREAM_PR_FAILURES_SQL = """
+SELECT q.id, q.review_request_id, t.uid AS tenant_uid, o.slug AS organization, q.repository_uid,
+       q.created_on, json_extract_string(q.meta, '$.message') AS reason
+FROM pr_queue q
+JOIN repositories r ON r.uid = q.repository_uid
+JOIN organizations o ON r.organization_id = o.id
+JOIN tenants t ON t.id = o.tenant_id
+WHERE q.status = 'FAIL'
+"""
+STREAM_ACCOUNT_DELETIONS_SQL = """
+SELECT DISTINCT id AS event_id,
+       json_extract_string(metadata, '$.old_value.user_name') AS user_name,
+       json_extract_string(metadata, '$.old_value.customer_id') AS customer_id,
+       json_extract_string(metadata, '$.old_value.email') AS email,
+       nullif(replace(replace(CAST(json_extract(metadata, '$.old_value.reasons') AS VARCHAR), '[', ''), ']', ''), 'null')
+         AS churn_info,
+       CAST(substr(json_extract_string(metadata, '$.old_value.created_dt'), 1, 10) AS DATE) AS account_created_dt,
+       CAST(timezone('UTC', created_dt) AS DATE) AS account_deleted_dt
+FROM event_log WHERE event_type = 'ACCOUNT_DELETED'
+"""
+
+
 def _run(fn, job):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         use_utc(spark)
