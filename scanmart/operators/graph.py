@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Label propagation alternates two grouped minimums: each group takes the smallest label
     of its nodes, each node the smallest label of its groups. Both are aggregations that
     Spark pre-aggregates per task, so a group with very many members costs one partial
-    minimum per task rather than pairs of members. Rounds repeat until no label changes
+    minimum per task rather than pairs of members; each round also lets a node take its
+    label's label, which shortens long chains quickly. Rounds repeat until no label changes
     (the fixed point); every round's labels are checkpointed to the shared checkpoint
     folder, which keeps the lineage short and lets a lost executor recompute only the
     current round. Returns (node, component).
@@ -23,9 +24,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("g"))
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("g").alias("label"))
-        updated = labels.alias("o").join(node_min.alias("n"), "node").select(
+        proposed = labels.alias("o").join(node_min.alias("n"), "node").select(
             "node", F.least(F.col("o.label"), F.col("n.label")).alias("label"),
             (F.col("n.label") < F.col("o.label")).alias("changed"),
+        )
+        # Shortcut: a label is itself a node, so a node may take its label's label. This
+        # halves chains each round, so long chains need far fewer rounds.
+        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = proposed.join(hop, "label", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            (F.col("changed") | (F.coalesce(F.col("hop"), F.col("label")) < F.col("label"))).alias("changed"),
         ).checkpoint(eager=True)
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("node", "label")
