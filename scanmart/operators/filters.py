@@ -41,11 +41,3 @@ def exclusion_rule(email: Column, suffixes: Sequence[str], emails: Sequence[str]
 def drop_excluded(df: DataFrame, email_col: str, suffixes, emails) -> DataFrame:
     return df.where(~excluded_email(F.col(email_col), suffixes, emails))
 
-
-def started_at_least_hours_before(ts: str, cutoff: Column) -> Column:
-    """``ts <= cutoff``: a bare comparison that Parquet can evaluate in the scan.
-
-    Whole-hour truncation makes ``hours(ts, as_of) >= 12`` equivalent to
-    ``ts <= as_of - 12 hours``, so the age test needs no per-row arithmetic.
-    """
-    return F.col(ts) <= cutoff
