@@ -319,7 +319,7 @@ def run_agg_two_level(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 AGG_TWO_LEVEL_SQL = """
-SELECT repository_id, count(status) AS statuses, sum(scans) AS scans
+SELECT repository_id, count(status) AS statuses, CAST(sum(scans) AS BIGINT) AS scans
 FROM (SELECT repository_id, status, count(*) AS scans FROM scan_history GROUP BY 1, 2) GROUP BY 1
 """
 
