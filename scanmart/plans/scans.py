@@ -58,7 +58,7 @@ def hourly_scan_load(extracts: Extracts) -> DataFrame:
 
 
 HOURLY_SCAN_LOAD_SQL = """
-SELECT date_trunc('hour', started_on) AS window_start, count(*) AS scans,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', started_on))) AS window_start, count(*) AS scans,
        count(DISTINCT repository_id) AS repositories,
        count(*) FILTER (WHERE status = 'FAIL') AS failed
 FROM scan_history WHERE started_on IS NOT NULL GROUP BY 1
@@ -333,7 +333,7 @@ def rolling_failure_rate_24h(extracts: Extracts) -> DataFrame:
 
 
 ROLLING_FAILURE_RATE_24H_SQL = """
-WITH h AS (SELECT date_trunc('hour', started_on) AS hour, count(*) AS scans,
+WITH h AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', started_on))) AS hour, count(*) AS scans,
                   count(*) FILTER (WHERE status = 'FAIL') AS failed
            FROM scan_history WHERE started_on IS NOT NULL GROUP BY 1),
 w AS (SELECT h.hour - b * INTERVAL 1 HOUR AS window_start, scans, failed

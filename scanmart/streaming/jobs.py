@@ -183,7 +183,7 @@ def stream_account_deletions(spark: SparkSession, source_dir: str, paths: Stream
 
 # DuckDB statements of the streams' final results over a whole table.
 STREAM_SCAN_STATUS_COUNTS_SQL = """
-SELECT date_trunc('hour', started_on) AS window_start, status, count(*) AS scans
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', started_on))) AS window_start, status, count(*) AS scans
 FROM scan_history WHERE started_on IS NOT NULL GROUP BY 1, 2
 """
 STREAM_LATEST_USAGE_SQL = """
