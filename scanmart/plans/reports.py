@@ -294,6 +294,73 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     ).orderBy(F.asc_nulls_last("email"))
 
 
+def _user_activity_sql() -> str:
+    """DuckDB: the user report as its plain chain of right joins over the mart (the mart
+    tables built by the load statements), with the default run instant and exclusions."""
+    from scanmart.plans import mart as m
+
+    tables = {
+        "m_repository": m.LOAD_REPOSITORY_SQL, "m_repository_language": m.LOAD_REPOSITORY_LANGUAGE_SQL,
+        "m_language": m.LOAD_LANGUAGE_SQL, "m_repository_scan_history": m.LOAD_REPOSITORY_SCAN_HISTORY_SQL,
+        "m_license_metrics": m.LOAD_LICENSE_METRICS_SQL, "m_organization": m.LOAD_ORGANIZATION_SQL,
+        "m_tenant": m.LOAD_TENANT_SQL, "m_organization_user": m.LOAD_ORGANIZATION_USER_SQL,
+        "m_user_integration": m.LOAD_USER_INTEGRATION_SQL, "m_user": m.LOAD_USER_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in tables.items())
+    return f"""
+WITH {ctes},
+fine AS (
+  SELECT t.uid AS tenant_uid, u.email, lm.value AS loc,
+         array_agg(DISTINCT l.name) FILTER (WHERE l.name IS NOT NULL) AS langs,
+         max(u.created_dt) AS signed_up, count(DISTINCT r.id) AS repocount, count(rsh.id) AS scancount,
+         max(o.type) AS account_type, max(ui.last_login_dt) AS last_login,
+         CASE WHEN max(ou.status) = 'D' THEN 'Deleted' ELSE 'Active' END AS user_status,
+         max(o.package_name) AS package_name, o.license_expiry_date, o.slug AS organization, ou.role_name
+  FROM m_repository r
+  RIGHT JOIN m_repository_language rl ON r.id = rl.repository_id
+  RIGHT JOIN m_language l ON rl.language_id = l.id
+  RIGHT JOIN m_repository_scan_history rsh ON r.id = rsh.repository_id
+  RIGHT JOIN m_license_metrics lm ON r.uid = lm.ident AND lm.metric = 'loc'
+  RIGHT JOIN m_organization o ON r.organization_id = o.id
+  RIGHT JOIN m_tenant t ON t.tenant_id = o.tenant_id
+  RIGHT JOIN m_organization_user ou ON ou.organization_id = o.id
+  RIGHT JOIN m_user_integration ui ON ui.user_id = ou.user_id
+  RIGHT JOIN m_user u ON u.id = ui.user_id
+  WHERE u.email IS NOT NULL AND NOT lower(u.email) LIKE '%staff.example'
+  GROUP BY u.email, lm.value, o.license_expiry_date, o.slug, t.uid, ou.role_name),
+coarse AS (
+  SELECT tenant_uid, organization, email, role_name, license_expiry_date,
+         list_sort(list_distinct(flatten(list(coalesce(langs, []))))) AS langs,
+         sum(repocount) AS repocount, sum(scancount) AS scancount, sum(CAST(loc AS DOUBLE)) AS loc,
+         max(signed_up) AS signed_up, max(account_type) AS account_type, max(last_login) AS last_login,
+         max(user_status) AS user_status, max(package_name) AS package_name
+  FROM fine GROUP BY tenant_uid, organization, email, role_name, license_expiry_date)
+SELECT tenant_uid, organization, role_name, email,
+       CAST(timezone('UTC', signed_up) AS DATE) AS sign_up_date, CAST(repocount AS BIGINT) AS repository_count,
+       loc, CAST(scancount AS BIGINT) AS number_of_scan, array_to_string(langs, ',') AS languages,
+       account_type AS type, CAST(timezone('UTC', last_login) AS DATE) AS last_login_date, user_status,
+       package_name, CAST(license_expiry_date AS DATE) AS license_expiry_date,
+       CASE
+         WHEN license_expiry_date > TIMESTAMP '2024-01-26 00:00:00' AND user_status = 'Deleted' THEN 'User Deleted'
+         WHEN license_expiry_date > TIMESTAMP '2024-01-26 00:00:00' AND user_status = 'Active' THEN
+           'Subscription will expire in '
+           || CAST((epoch_us(license_expiry_date) - epoch_us(TIMESTAMP '2024-01-26 12:00:00')) // 86400000000 AS VARCHAR)
+           || ' days '
+           || CAST(((epoch_us(license_expiry_date) - epoch_us(TIMESTAMP '2024-01-26 12:00:00')) // 3600000000) % 24 AS VARCHAR)
+           || ' Hours '
+         WHEN license_expiry_date IS NULL AND user_status = 'Deleted' THEN 'User Deleted'
+         WHEN license_expiry_date IS NULL AND user_status = 'Active' THEN 'Free package subscription'
+         WHEN license_expiry_date < TIMESTAMP '2024-01-26 00:00:00' THEN 'Expired'
+         ELSE 'Subscription expired'
+       END AS subscription_details
+FROM coarse
+ORDER BY email
+"""
+
+
+USER_ACTIVITY_SQL = _user_activity_sql()
+
+
 def churn(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Deleted accounts with reasons and lifetime ('Deleted Account Details')."""
     d = drop_excluded(
