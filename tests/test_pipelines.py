@@ -114,3 +114,16 @@ def test_daily_run_reports_enabled_jobs(spark, sf001):
     ]
     only = pipelines.daily_report_run(extracts, mart_root, bundles).collect()
     assert [(r["job"], r["outputs"]) for r in only] == [("queue_health_reports", 4)]
+
+
+def test_refreshing_twice_equals_refreshing_once(spark, sf001):
+    use_utc(spark)
+    extracts = Extracts(spark, sf001)
+    store = _store(spark)
+    first_run = new_run_id(DEFAULT_CONFIG.as_of)
+    pipelines.refresh_mart(extracts, store, run_id=first_run)
+    first = {t: store.read(t, run_id=first_run) for t in LOADS}
+    pipelines.refresh_mart(extracts, store)
+    for table in LOADS:
+        a, b = first[table], store.read(table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
