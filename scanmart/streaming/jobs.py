@@ -3,8 +3,9 @@
 Each job reads one table as a file stream (files in arrival order), keeps its progress and
 state in a checkpoint folder, and writes to a sink that tolerates replays: append-only
 jobs use the Parquet file sink (exactly-once through its commit log); keyed aggregations
-emit updated keys per micro-batch and merge them into a published snapshot table keyed
-by the same columns, which is idempotent when a batch is replayed after a failure.
+emit updated keys per micro-batch, which are appended as published deltas and compacted
+into a base now and then; readers take each key's row from the latest batch, so a batch
+replayed after a failure changes nothing.
 ``trigger(availableNow=True)`` processes everything present and stops; a scheduler can
 rerun the same job on the same checkpoint to pick up new files.
 """
@@ -63,24 +64,32 @@ def _append_to_files(df: DataFrame, paths: StreamPaths, name: str) -> None:
     q.awaitTermination()
 
 
-def _merge_by_key(df: DataFrame, paths: StreamPaths, name: str, keys: list[str]) -> None:
-    """Run a keyed aggregation in update mode; each micro-batch's updated keys replace
-    their rows in the sink table, published atomically per batch."""
+def _latest_by_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the highest ``_batch`` (replays of one batch are identical)."""
+    cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("_batch", *cols)).alias("r"))
+    return newest.select(*keys, F.col("r._batch").alias("_batch"), *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def _merge_by_key(df: DataFrame, paths: StreamPaths, name: str, keys: list[str], compact_every: int = 20) -> None:
+    """Run a keyed aggregation in update mode and keep a keyed table of its results.
+
+    Each micro-batch appends only its updated keys as a delta, published atomically; every
+    ``compact_every`` batches the base and the deltas are merged into a new base. A batch
+    therefore writes what it changed, not the whole table, and a replayed batch only
+    republishes identical rows.
+    """
     store = SnapshotStore(df.sparkSession, paths.sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        run = f"batch-{batch_id:012d}"
         updates = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if store.latest_path(name) is not None:
-            current = store.read(name)
-            combined = current.unionByName(updates)
-        else:
-            combined = updates
-        cols = [c for c in combined.columns if c not in keys]
-        newest = combined.groupBy(*keys).agg(F.max(F.struct("_batch", *[c for c in cols if c != "_batch"])).alias("r"))
-        merged = newest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
-        path, rows = store.write(name, merged, f"batch-{batch_id:012d}")
-        store.publish([(name, f"batch-{batch_id:012d}", path, rows)], "")
+        path, rows = store.write(f"{name}.delta", updates, run)
+        store.publish([(f"{name}.delta", run, path, rows)], "")
+        if batch_id % compact_every == compact_every - 1:
+            merged = _latest_by_batch(_current_rows(store, name), keys)
+            path, rows = store.write(name, merged, run)
+            store.publish([(name, run, path, rows)], "")
 
     q = (
         df.writeStream.queryName(name)
@@ -93,31 +102,53 @@ def _merge_by_key(df: DataFrame, paths: StreamPaths, name: str, keys: list[str])
     q.awaitTermination()
 
 
-def read_merged(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:
-    store = SnapshotStore(spark, paths.sink)
-    if store.latest_path(name) is None:
+def _current_rows(store: SnapshotStore, name: str) -> DataFrame | None:
+    """The latest base plus every delta published after it (before de-duplication)."""
+    manifest = store.manifest()
+    base = manifest.where(F.col("table") == name).orderBy(F.desc("run_id")).select("path", "run_id").first()
+    deltas = manifest.where(F.col("table") == f"{name}.delta")
+    if base is not None:
+        deltas = deltas.where(F.col("run_id") > base["run_id"])
+    paths = [r["path"] for r in deltas.select("path").collect()]
+    if base is not None:
+        paths.append(base["path"])
+    if not paths:
+        return None
+    return store.spark.read.parquet(*paths)
+
+
+def read_merged(spark: SparkSession, paths: StreamPaths, name: str, keys: list[str]) -> DataFrame | None:
+    """The keyed table kept by :func:`_merge_by_key`: one row per key."""
+    rows = _current_rows(SnapshotStore(spark, paths.sink), name)
+    if rows is None:
         return None
-    return store.read(name).drop("_batch")
+    return _latest_by_batch(rows, keys).drop("_batch")
 
 
 # ----------------------------------------------------------------------------- jobs
-def stream_scan_status_counts(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
+def stream_scan_status_counts(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, files_per_batch: int | None = None,
+    compact_every: int = 20,
+) -> DataFrame:
     """Hourly scan counts per status, updated as scan rows arrive. There is no watermark:
     a late row updates its (possibly old) window, so the result always equals the batch
     count; the state holds one count per (hour, status)."""
-    s = read_stream(spark, source_dir, "scan_history").where(F.col("started_on").isNotNull())
+    s = read_stream(spark, source_dir, "scan_history", files_per_batch).where(F.col("started_on").isNotNull())
     counts = s.groupBy(F.window("started_on", "1 hour").alias("w"), "status").agg(
         F.count(F.lit(1)).alias("scans")
     ).select(F.col("w.start").alias("window_start"), "status", "scans")
-    _merge_by_key(counts, paths, "scan_status_counts", ["window_start", "status"])
-    out = read_merged(spark, paths, "scan_status_counts")
+    _merge_by_key(counts, paths, "scan_status_counts", ["window_start", "status"], compact_every)
+    out = read_merged(spark, paths, "scan_status_counts", ["window_start", "status"])
     return out.select("window_start", "status", "scans")
 
 
-def stream_latest_usage(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
+def stream_latest_usage(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, files_per_batch: int | None = None,
+    compact_every: int = 20,
+) -> DataFrame:
     """Latest size snapshot per repository kept as streaming state: a late snapshot
     replaces the state only when it ranks higher (snapshot_time, snapshot_id, id)."""
-    u = read_stream(spark, source_dir, "usage_snapshots")
+    u = read_stream(spark, source_dir, "usage_snapshots", files_per_batch)
     best = u.groupBy("repository_uid").agg(
         F.max(F.struct("snapshot_time", "snapshot_id", "id", "data")).alias("b"),
         F.count(F.lit(1)).alias("snapshots"),
@@ -128,8 +159,8 @@ def stream_latest_usage(spark: SparkSession, source_dir: str, paths: StreamPaths
         rounded_eloc(F.col("b.data")).alias("loc"),
         "snapshots",
     )
-    _merge_by_key(best, paths, "latest_usage", ["repository_uid"])
-    return read_merged(spark, paths, "latest_usage").select(
+    _merge_by_key(best, paths, "latest_usage", ["repository_uid"], compact_every)
+    return read_merged(spark, paths, "latest_usage", ["repository_uid"]).select(
         "repository_uid", "snapshot_time", "snapshot_id", "loc", "snapshots"
     )
 

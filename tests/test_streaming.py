@@ -112,3 +112,18 @@ def test_invalid_deletion_json_stops_stream(spark):
         jobs.stream_account_deletions(spark, folder, jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-")))
     ok = write_extracts(spark, {"event_log": [(2, "PLAN_CHANGED", "{x", t)]})
     assert jobs.stream_account_deletions(spark, ok, jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))).count() == 0
+
+
+def test_keyed_sink_compacts_between_batches(spark, odd):
+    use_utc(spark)
+    folder = tempfile.mkdtemp(prefix="scanmart-stream-src-")
+    path = os.path.join(folder, "usage_snapshots.parquet")
+    rows = Extracts(spark, odd)["usage_snapshots"]
+    for part in range(3):
+        rows.where(F.col("id") % 3 == part).coalesce(1).write.mode("append").parquet(path)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
+    got = jobs.stream_latest_usage(spark, folder, paths, files_per_batch=1, compact_every=2)
+    manifest = spark.read.json(os.path.join(paths.sink, "_manifest"))
+    assert manifest.where("table = 'latest_usage'").count() == 1
+    assert manifest.where("table = 'latest_usage.delta'").count() == 3
+    _same(got, tenants.latest_usage_per_repository(Extracts(spark, odd)))
