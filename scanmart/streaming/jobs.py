@@ -139,6 +139,8 @@ def stream_scan_status_counts(
     ).select(F.col("w.start").alias("window_start"), "status", "scans")
     _merge_by_key(counts, paths, "scan_status_counts", ["window_start", "status"], compact_every)
     out = read_merged(spark, paths, "scan_status_counts", ["window_start", "status"])
+    if out is None:  # no file has arrived yet
+        return spark.createDataFrame([], "window_start timestamp, status string, scans long")
     return out.select("window_start", "status", "scans")
 
 
@@ -160,9 +162,12 @@ def stream_latest_usage(
         "snapshots",
     )
     _merge_by_key(best, paths, "latest_usage", ["repository_uid"], compact_every)
-    return read_merged(spark, paths, "latest_usage", ["repository_uid"]).select(
-        "repository_uid", "snapshot_time", "snapshot_id", "loc", "snapshots"
-    )
+    out = read_merged(spark, paths, "latest_usage", ["repository_uid"])
+    if out is None:  # no file has arrived yet
+        return spark.createDataFrame(
+            [], "repository_uid string, snapshot_time timestamp, snapshot_id long, loc long, snapshots long"
+        )
+    return out.select("repository_uid", "snapshot_time", "snapshot_id", "loc", "snapshots")
 
 
 def stream_stuck_scan_alerts(
