@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = datetime(2024, 1, 26, 12, 0, 0, tzinfo=timezone.utc)
@@ -106,9 +106,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The table written to the shared checkpoint folder and read back, with no lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "scanmart", purpose, uuid.uuid4().hex)
+    return "/".join([shared_dir(spark).rstrip("/"), "scanmart", purpose, uuid.uuid4().hex])

@@ -5,39 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanmart.config import checkpointed
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id in its component.
 
-    ``edges`` has columns (group, node): two nodes are linked when they share a group.
-    Label propagation alternates two grouped minimums: each group takes the smallest label
-    of its nodes, each node the smallest label of its groups. Both are aggregations that
-    Spark pre-aggregates per task, so a group with very many members costs one partial
-    minimum per task rather than pairs of members; each round also lets a node take its
-    label's label, which shortens long chains quickly. Rounds repeat until no label changes
-    (the fixed point); every round's labels are checkpointed to the shared checkpoint
-    folder, which keeps the lineage short and lets a lost executor recompute only the
-    current round. Returns (node, component).
+    ``edges`` has columns (group, node): two nodes are linked when they share a group. Rounds
+    contract the graph until no group joins two components: each component moves to the
+    smallest component that shares a group with it, and on to that one's own target, so whole
+    components merge at once and long chains need few rounds. Groups that lie inside one
+    component drop out, so later rounds are small. Grouped minimums are pre-aggregated per
+    task, so a group with very many members costs no pairs of members. Every round is
+    checkpointed to the shared folder. Returns (node, component).
     """
-    edges = edges.select("group", "node").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("g"))
-        node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("g").alias("label"))
-        proposed = labels.alias("o").join(node_min.alias("n"), "node").select(
-            "node", F.least(F.col("o.label"), F.col("n.label")).alias("label"),
-            (F.col("n.label") < F.col("o.label")).alias("changed"),
-        )
-        # Shortcut: a label is itself a node, so a node may take its label's label. This
-        # halves chains each round, so long chains need far fewer rounds.
-        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        updated = proposed.join(hop, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-            (F.col("changed") | (F.coalesce(F.col("hop"), F.col("label")) < F.col("label"))).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    open_edges = checkpointed(edges.select("group", F.col("node").alias("component")).distinct())
+    labels = checkpointed(open_edges.select(F.col("component").alias("node")).distinct().withColumn("component", F.col("node")))
+    while True:
+        bounds = open_edges.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        open_edges = checkpointed(open_edges.join(bounds.where("low < high").drop("high"), "group"))
+        if open_edges.isEmpty():
+            return labels
+        moves = checkpointed(open_edges.groupBy("component").agg(F.min("low").alias("target")))
+        for _ in range(2):  # follow the targets' own targets
+            onward = moves.select(F.col("component").alias("target"), F.col("target").alias("next"))
+            moves = moves.join(onward, "target", "left").select(
+                "component", F.coalesce("next", "target").alias("target")
+            )
+        moves = checkpointed(moves)
+        target = F.coalesce("target", "component").alias("component")
+        labels = checkpointed(labels.join(moves, "component", "left").select("node", target))
+        open_edges = open_edges.join(moves, "component", "left").select("group", target).distinct()
