@@ -100,13 +100,17 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
         row = end
 
 
-def hash_words(texts: Texts, fold_case: bool = False) -> Words:
-    """Hash every word of a chunk; with ``fold_case``, A-Z count as a-z."""
+def hash_words(texts: Texts, fold_case: bool = False, breaks: np.ndarray | None = None) -> Words:
+    """Hash every word of a chunk; with ``fold_case``, A-Z count as a-z.
+
+    ``breaks`` may tell for each of the 256 bytes whether it separates words, in place of white
+    space.
+    """
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(texts), dtype=np.int64))
-    inside = ~is_space(data)
+    inside = ~(is_space(data) if breaks is None else breaks[data])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.empty_like(inside)
