@@ -15,6 +15,11 @@ def json_text(col: Column | str, key: str) -> Column:
     return F.get_json_object(F.col(col) if isinstance(col, str) else col, f"$.{key}")
 
 
+def is_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value; false for empty text, NULL for NULL."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.when(text.isNotNull(), False))
+
+
 def json_number_text(col: Column | str, key: str) -> Column:
     """Top-level field ``key`` as the text it was written with.
 
@@ -34,4 +39,4 @@ def rounded_eloc(data: Column | str) -> Column:
     instead of loading as NULL.
     """
     text = json_number_text(data, "eloc")
-    return F.round(text.cast("decimal(38,10)"), 0).cast("long")
+    return F.round(text.cast("decimal(38,19)"), 0).cast("long")

@@ -25,7 +25,7 @@ def whole_hours_between(start: Column | str, end: Column) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """end - start in seconds with microsecond fraction, as double."""
-    return (_c(end).cast("double") - _c(start).cast("double"))
+    return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / F.lit(1e6)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

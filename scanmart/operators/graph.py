@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns (group, node): two nodes are linked when they share a group. Rounds
     contract the graph until no group joins two components: each component moves to the
-    smallest component that shares a group with it, and on to that one's own target, so whole
+    smallest component that shares a group with it, and on to where that one moves, so whole
     components merge at once and long chains need few rounds. Groups that lie inside one
     component drop out, so later rounds are small. Grouped minimums are pre-aggregated per
     task, so a group with very many members costs no pairs of members. Every round is
@@ -27,12 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if open_edges.isEmpty():
             return labels
         moves = checkpointed(open_edges.groupBy("component").agg(F.min("low").alias("target")))
-        for _ in range(2):  # follow the targets' own targets
+        moved = True
+        while moved:  # follow targets to their own targets; each pass doubles the distance
             onward = moves.select(F.col("component").alias("target"), F.col("target").alias("next"))
-            moves = moves.join(onward, "target", "left").select(
-                "component", F.coalesce("next", "target").alias("target")
-            )
-        moves = checkpointed(moves)
+            further = F.coalesce("next", "target")
+            jumps = checkpointed(moves.join(onward, "target", "left").select(
+                "component", further.alias("target"), (further < F.col("target")).alias("moved")
+            ))
+            moved, moves = not jumps.where("moved").isEmpty(), jumps.drop("moved")
         target = F.coalesce("target", "component").alias("component")
         labels = checkpointed(labels.join(moves, "component", "left").select("node", target))
         open_edges = open_edges.join(moves, "component", "left").select("group", target).distinct()

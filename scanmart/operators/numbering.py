@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanmart.config import checkpointed
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ties between fully equal rows arbitrary).
@@ -29,7 +31,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "id") -> Dat
     ranged = ranged.withColumn(
         "_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)
     )
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -1,108 +1,102 @@
-"""Churn risk: score each active account's risk of deleting itself, learned from past
-ACCOUNT_DELETED events.
-
-Accounts are the user names the event log speaks of (``new_value.user_name`` of activity
-events, ``old_value.user_name`` of deletions); deletion payloads name no user id, and
-their e-mails do not match the users table, so the event log is the link. For every
-account the features summarise its activity strictly before its deletion (or before the
-run instant for accounts still active): event counts per type, days between first and
-last activity, days since the last activity, and the latest plan. A logistic regression
-(Spark MLlib, trained on the executors) learns deletion from them; active accounts are
-scored with the probability of deletion.
+"""Churn risk: the chance that each active user deletes the account within 90 days.
+
+Deletion events name a customer, and billing accounts link customers to users. The time before
+the run instant is cut into periods of 90 days. Every user who was active at the start of a past
+period is one example for it: what was known then, and whether a deletion followed within the
+period. All deletions up to the run instant thus teach the model, and it scores what is known
+now. Values that are overwritten later (status, last login) are not used.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from datetime import datetime, timezone
+
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import DEFAULT_CONFIG, RunConfig, use_utc
-from scanmart.plans.mart import DELETED_EVENT
+from scanmart.config import RunConfig, checkpointed, use_utc
+from scanmart.plans.mart import deleted_account_rows
 from scanmart.sources import Extracts
 
-ACTIVITY_TYPES = ("ACCOUNT_CREATED", "PLAN_CHANGED", "REPOSITORY_ADDED", "USER_INVITED")
-NUMERIC = (
-    "events", "created", "plan_changes", "repositories_added", "invites",
-    "active_days", "idle_days",
-)
+PERIOD_DAYS = 90
+SCORING = RunConfig(as_of=datetime(2023, 10, 28, tzinfo=timezone.utc))
+FEATURES = ("age", "has_billing", "organizations", "repositories", "scans", "scanned")
 
 
-def account_features(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per account: user_name, numeric features, last_plan and label (1.0 when
-    the account was deleted at or before the run instant)."""
-    as_of = cfg.as_of_ts()
-    ev = extracts["event_log"].distinct().where(F.col("created_dt") <= as_of)
-    name = F.coalesce(
-        F.get_json_object("metadata", "$.new_value.user_name"),
-        F.get_json_object("metadata", "$.old_value.user_name"),
+def user_deletions(extracts: Extracts) -> DataFrame:
+    """(user_id, deleted_on): the earliest deletion event of any customer of the user."""
+    events = extracts["event_log"].join(
+        deleted_account_rows(extracts["event_log"]).select(F.col("event_id").alias("id"), "customer_id").distinct(), "id"
     )
-    ev = ev.select(
-        "event_type", "created_dt", name.alias("user_name"),
-        F.get_json_object("metadata", "$.new_value.plan").alias("plan"),
-    ).where(F.col("user_name").isNotNull())
-    deleted = ev.where(F.col("event_type") == DELETED_EVENT).groupBy("user_name").agg(
-        F.min("created_dt").alias("deleted_at")
+    accounts = extracts["billing_accounts"].where("user_id is not null").select("user_id", "customer_id").distinct()
+    return events.join(accounts, "customer_id").groupBy("user_id").agg(F.min("created_dt").alias("deleted_on"))
+
+
+def examples(extracts: Extracts, cfg: RunConfig = SCORING) -> DataFrame:
+    """One row per user and period that the user was active at the start of.
+
+    Period 0 starts at the run instant and has no outcome yet; period k started k * 90 days
+    before. Columns: user_id, period, the features as of the period's start, label.
+    """
+    as_of = cfg.as_of_ts()
+    start = F.expr(f"make_dt_interval(period * {PERIOD_DAYS})")
+    first = F.ceil(F.timestamp_diff("DAY", F.col("created_dt"), as_of) / PERIOD_DAYS)
+    deletions = user_deletions(extracts)
+    users = extracts["users"].select(F.col("id").alias("user_id"), "created_dt").where(F.col("created_dt") <= as_of)
+    active = (
+        users.join(deletions, "user_id", "left")
+        .withColumn("period", F.explode(F.sequence(F.lit(0), first.cast("int"))))
+        .withColumn("at", as_of - start)
+        .where((F.col("created_dt") <= F.col("at")) & (F.col("deleted_on").isNull() | (F.col("deleted_on") > F.col("at"))))
     )
-    activity = (
-        ev.where(F.col("event_type") != DELETED_EVENT)
-        .join(deleted, "user_name", "left")
-        .where(F.col("created_dt") < F.coalesce(F.col("deleted_at"), as_of))
+    billing = extracts["billing_accounts"].groupBy("user_id").agg(F.min("created_dt").alias("billed_on"))
+    # A scan belongs to the period before which it is recent.
+    since = lambda moment: F.floor(F.timestamp_diff("SECOND", F.col(moment), as_of) / (86400 * PERIOD_DAYS)).cast("int")
+    repositories = extracts["repositories"].select(F.col("id").alias("repository_id"), "organization_id", "created_dt")
+    scans = (
+        extracts["scan_history"].where(F.col("started_on") <= as_of).groupBy("repository_id", since("started_on").alias("period"))
+        .agg(F.count_distinct("id").alias("scans")).join(repositories, "repository_id")
+        .groupBy("organization_id", "period").agg(F.sum("scans").alias("scans"))
     )
-    counts = [
-        F.count(F.when(F.col("event_type") == t, 1)).alias(a)
-        for t, a in zip(ACTIVITY_TYPES, ("created", "plan_changes", "repositories_added", "invites"))
-    ]
-    per_account = activity.groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("events"),
-        *counts,
-        F.min("created_dt").alias("first"),
-        F.max("created_dt").alias("last"),
-        F.max(F.when(F.col("plan").isNotNull(), F.struct("created_dt", "plan"))).getField("plan").alias("last_plan"),
+    made = repositories.where(F.col("created_dt") <= as_of).groupBy("organization_id", since("created_dt").alias("made")).count()
+    members = extracts.entries("organizations", "members").groupBy("user_id", "organization_id").agg(F.min("created_dt").alias("joined"))
+    joined = active.select("user_id", "period", "at").join(members, "user_id").where("joined <= at")
+    belongs = joined.join(scans, ["organization_id", "period"], "left").groupBy("user_id", "period").agg(
+        F.count("*").alias("organizations"), F.sum("scans").alias("scans")
     )
-    accounts = ev.select("user_name").distinct()
-    out = accounts.join(per_account, "user_name", "left").join(deleted, "user_name", "left")
-    cutoff = F.coalesce(F.col("deleted_at"), as_of)
-    return out.select(
-        "user_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
-          for c in ("events", "created", "plan_changes", "repositories_added", "invites")],
-        F.coalesce(F.timestamp_diff("DAY", F.col("first"), F.col("last")), F.lit(0)).cast("double").alias("active_days"),
-        F.coalesce(F.timestamp_diff("DAY", F.col("last"), cutoff), F.lit(-1)).cast("double").alias("idle_days"),
-        F.coalesce(F.col("last_plan"), F.lit("unknown")).alias("last_plan"),
-        F.when(F.col("deleted_at").isNotNull(), 1.0).otherwise(0.0).alias("label"),
+    owns = joined.join(made, "organization_id").where("made >= period").groupBy("user_id", "period").agg(F.sum("count").alias("repositories"))
+    known = active.join(billing, "user_id", "left").join(belongs, ["user_id", "period"], "left").join(owns, ["user_id", "period"], "left")
+    amount = lambda name: F.log1p(F.coalesce(F.col(name), F.lit(0)).cast("double")).alias(name)
+    return known.select(
+        "user_id", "period", F.log1p(F.timestamp_diff("DAY", F.col("created_dt"), F.col("at")).cast("double")).alias("age"),
+        F.coalesce((F.col("billed_on") <= F.col("at")).cast("double"), F.lit(0.0)).alias("has_billing"),
+        amount("organizations"), amount("repositories"), amount("scans"), (F.coalesce("scans", F.lit(0)) > 0).cast("double").alias("scanned"),
+        F.coalesce(F.col("deleted_on") <= F.col("at") + F.expr(f"make_dt_interval({PERIOD_DAYS})"), F.lit(False)).cast("double").alias("label"),
     )
 
 
-def churn_model(training: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Plan one-hot plus standardized counts into a regularized logistic regression."""
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="last_plan", outputCol="plan_index", handleInvalid="keep"),
-            OneHotEncoder(inputCol="plan_index", outputCol="plan_vec", handleInvalid="keep"),
-            VectorAssembler(inputCols=list(NUMERIC), outputCol="counts"),
-            StandardScaler(inputCol="counts", outputCol="scaled", withMean=True, withStd=True),
-            VectorAssembler(inputCols=["scaled", "plan_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
-        ]
-    ).fit(training)
-
-
-def churn_risk_scores(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Probability of deletion for every active account, highest risk first."""
-    # Accounts with no recorded activity carry no signal (and would teach the model that
-    # silence means deletion), so training and scoring use active histories only.
-    features = account_features(extracts, cfg).where(F.col("events") > 0).cache()
-    model = churn_model(features)
-    scored = model.transform(features.where(F.col("label") == 0.0))
-    return scored.select(
-        "user_name", vector_to_array("probability")[1].alias("risk"), "last_plan", *NUMERIC
-    ).orderBy(F.desc("risk"), F.asc("user_name"))
-
-
-def run_churn_risk_scores(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+def churn_risk_scores(extracts: Extracts, cfg: RunConfig = SCORING) -> DataFrame:
+    """(user_id, risk) of every user active at the run instant, from 0 to 1.
+
+    Without a past deletion, or without a user who stayed, every risk is that share (0 or 1).
+    """
+    rows = checkpointed(examples(extracts, cfg))
+    past, now = rows.where("period > 0"), rows.where("period = 0")
+    share = past.agg(F.avg("label")).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return now.select("user_id", F.lit(share).alias("risk"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        LogisticRegression(labelCol="label", regParam=0.001, maxIter=100),
+    ]).fit(past)
+    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("risk"))
+
+
+def run_churn_risk_scores(spark: SparkSession, source_dir: str, cfg: RunConfig = SCORING) -> DataFrame:
     use_utc(spark)
     return churn_risk_scores(Extracts(spark, source_dir), cfg)

@@ -7,13 +7,13 @@ leaves nothing visible and a rerun starts from the last published state.
 
 from __future__ import annotations
 
-import os
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
+from scanmart.config import DEFAULT_CONFIG, RunConfig, checkpointed, new_work_dir, use_utc
 from scanmart.plans.mart import LOADS, Mart, load_repository
 from scanmart.schemas import MART_TABLES, mart_schema
 from scanmart.sinks import SnapshotStore
@@ -23,61 +23,43 @@ from scanmart.sources import Extracts
 SCAN_COLUMNS = [c for c, _, _, _ in MART_TABLES["repository_scan_history"]]
 
 
-def _published_batches(store: SnapshotStore, table: str, schema) -> DataFrame:
-    """Union of every published batch of an append-only table (empty when none)."""
-    spark = store.spark
-    paths = [r["path"] for r in store.manifest().where(F.col("table") == table).select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-HIGH_WATER_SCHEMA = "table string, run_id string, max_id long, max_started_on timestamp, as_of string"
-
-
-def record_high_water_mark(store: SnapshotStore, table: str, run_id: str, cfg: RunConfig) -> None:
-    """Append the highest scan id and start time loaded so far to ``<root>/_high_water``.
-
-    The mark summarises progress for monitoring and for pruning later runs; whether a
-    row is new is still decided by comparing whole rows, because late rows can carry
-    lower ids and earlier start times than the mark.
-    """
-    loaded = _published_batches(store, table, mart_schema(table))
-    mark = loaded.agg(F.max("id").alias("max_id"), F.max("started_on").alias("max_started_on")).select(
-        F.lit(table).alias("table"), F.lit(run_id).alias("run_id"), "max_id", "max_started_on",
-        F.lit(cfg.as_of_text).alias("as_of"),
-    )
-    mark.coalesce(1).write.mode("append").json(os.path.join(store.root, "_high_water"))
-
-
 def incremental_scan_history_load(
     extracts: Extracts, store: SnapshotStore, cfg: RunConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Append to the mart scan history every distinct source row not loaded before.
 
-    A row is new when no loaded row equals it in all source columns (NULLs equal).
-    New rows are written as one batch and published with a manifest row, so a stopped
-    run leaves no visible partial batch and a rerun appends exactly the missing rows;
-    after each publish the high-water mark (highest id and start loaded) is recorded.
+    A row is new when no loaded row equals it in all source columns (NULLs equal). Only loaded
+    rows that start within the extract's own time range are compared, so a small extract reads
+    little of a long history. New rows become visible with one manifest row, which also holds
+    the high-water mark (highest id and start loaded): a stopped run leaves neither rows nor
+    mark, and a rerun appends exactly what is missing.
     Returns one row: scanned, appended, total.
     """
-    schema = mart_schema("repository_scan_history")
-    table = "repository_scan_history"
-    loaded = _published_batches(store, table, schema)
+    spark, table = extracts.spark, "repository_scan_history"
+    schema = mart_schema(table)
+    batches = store.current(table)
+    loaded = store.read(table, schema) if batches else spark.createDataFrame([], schema)
     source = extracts["scan_history"].select(*SCAN_COLUMNS)
-    cond = [source[c].eqNullSafe(loaded[c]) for c in SCAN_COLUMNS]
-    new_rows = source.distinct().join(loaded.select(*SCAN_COLUMNS), cond, "left_anti")
-    stamped = new_rows.withColumn("last_job_date", cfg.as_of_ntz())
+    first, last, scanned = source.agg(
+        F.min("started_on").cast("string"), F.max("started_on").cast("string"), F.count(F.lit(1))
+    ).first()
+    started = F.col("started_on")
+    if first is None:
+        within = started.isNull()
+    else:
+        within = started.isNull() | started.between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))
+    known = loaded.where(within).select(*SCAN_COLUMNS)
+    new_rows = source.distinct().join(known, [source[c].eqNullSafe(known[c]) for c in SCAN_COLUMNS], "left_anti")
     run_id = new_run_id(cfg.as_of)
-    path, appended = store.write(table, stamped, run_id)
+    path, appended = store.write(table, new_rows.withColumn("last_job_date", cfg.as_of_ntz()), run_id)
     if appended:
-        store.publish([(table, run_id, path, appended)], cfg.as_of_text)
-        record_high_water_mark(store, table, run_id, cfg)
-    scanned = extracts["scan_history"].count()
-    total = _published_batches(store, table, schema).count()
-    return extracts.spark.createDataFrame(
-        [(scanned, appended, total)], "scanned long, appended long, total long"
-    )
+        batch = spark.read.schema(schema).parquet(path)
+        high = batch.agg(F.max("id"), F.max("started_on").cast("string")).first()
+        marks = [tuple(json.loads(b["mark"])) for b in batches if b["mark"]] + [(high[0], high[1] or "")]
+        mark = json.dumps([max(m[0] for m in marks), max(m[1] for m in marks)])
+        store.publish([(table, run_id, path, appended)], cfg.as_of_text, kind="append", mark=mark)
+    total = sum(b["rows"] for b in batches) + appended
+    return spark.createDataFrame([(scanned, appended, total)], "scanned long, appended long, total long")
 
 
 REPOSITORY_COLUMNS = [c for c, _, _, _ in MART_TABLES["repository"]]
@@ -111,10 +93,10 @@ def upsert_repositories(
     )
     marked = joined.withColumn("_action", action)
     take_new = F.col("_action").isin("insert", "update")
-    merged = marked.select(
+    merged = checkpointed(marked.select(
         *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in REPOSITORY_COLUMNS + ["last_job_date"]],
         "_action",
-    ).checkpoint(eager=True)
+    ))
     run_id = new_run_id(cfg.as_of)
     path, rows = store.write("repository", merged.drop("_action"), run_id)
     store.publish([("repository", run_id, path, rows)], cfg.as_of_text)

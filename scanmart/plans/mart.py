@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
 from scanmart.functions import rounded_eloc
+from scanmart.functions.json import is_json
 from scanmart.operators.conform import conform
 from scanmart.operators.numbering import number_rows
 from scanmart.schemas import mart_schema
@@ -55,9 +56,7 @@ def load_license_metrics(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) ->
 
 def tenant_licenses(extracts: Extracts) -> DataFrame:
     """One row per license entry: tenant_id, package_id, created_dt, expiry_dt."""
-    return extracts["tenants"].select(
-        F.col("id").alias("tenant_id"), F.explode("licenses").alias("l")
-    ).select("tenant_id", "l.package_id", "l.created_dt", "l.expiry_dt")
+    return extracts.entries("tenants", "licenses").select("tenant_id", "package_id", "created_dt", "expiry_dt")
 
 
 def load_organization(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -75,13 +74,13 @@ def load_organization(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> Da
         "package_name",
         F.to_date("created_dt").cast("timestamp_ntz").alias("license_created_date"),
         F.to_date("expiry_dt").cast("timestamp_ntz").alias("license_expiry_date"),
-    )
+    ).distinct()
     orgs = extracts["organizations"].select(
         "id", "uid", "name", "slug", "type", "status",
         F.to_date("deleted_dt").cast("timestamp").alias("deleted_dt"),
         "tenant_id",
     )
-    rows = orgs.join(licenses, "tenant_id").distinct()
+    rows = orgs.dropDuplicates(["id"]).join(licenses, "tenant_id")
     return conform(rows, "organization", cfg.as_of_ntz())
 
 
@@ -90,10 +89,8 @@ def load_organization_user(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG)
     roles = codes_of(extracts, "role").select(
         F.col("id").alias("role_id"), F.col("name").alias("role_name")
     )
-    members = extracts["organizations"].select(
-        F.col("id").alias("organization_id"), F.explode("members").alias("m")
-    ).select(
-        "m.id", "organization_id", "m.user_id", "m.status", "m.created_dt", "m.role_id"
+    members = extracts.entries("organizations", "members").select(
+        "id", "organization_id", "user_id", "status", "created_dt", "role_id"
     )
     rows = members.join(F.broadcast(roles), "role_id").withColumn(
         "updated_dt", F.lit(None).cast("timestamp")
@@ -106,10 +103,7 @@ def load_repository(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> Data
 
 
 def load_repository_language(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = extracts["repositories"].select(
-        F.col("id").alias("repository_id"), F.explode("languages").alias("l")
-    ).select("l.id", "repository_id", "l.language_id")
-    return conform(rows, "repository_language", cfg.as_of_ntz())
+    return conform(extracts.entries("repositories", "languages"), "repository_language", cfg.as_of_ntz())
 
 
 def load_repository_scan_history(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -121,13 +115,7 @@ def load_user(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
 
 
 def load_user_integration(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = extracts["users"].select(
-        F.col("id").alias("user_id"), F.explode("integrations").alias("i")
-    ).select(
-        "i.id", "user_id", "i.master_integration_id", "i.status", "i.created_dt",
-        "i.updated_dt", "i.last_login_dt", "i.first_login_dt",
-    )
-    return conform(rows, "user_integration", cfg.as_of_ntz())
+    return conform(extracts.entries("users", "integrations"), "user_integration", cfg.as_of_ntz())
 
 
 def load_review_request_queue(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -146,13 +134,16 @@ def load_usage_history(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> D
 def deletion_payload(schema: str = DELETED_PAYLOAD) -> Column:
     """The parsed metadata of an ACCOUNT_DELETED event (NULL for other event types).
 
-    Parsing is strict (FAILFAST): invalid JSON in a deletion event fails the job. The
+    Parsing is strict: text that is not exactly one JSON value fails the job. The
     parse sits inside a CASE on the event type, so other events (whose metadata may be
     invalid) are never parsed, even when the optimizer merges or reorders filters.
     """
     return F.when(
         F.col("event_type") == DELETED_EVENT,
-        F.from_json("metadata", schema, {"mode": "FAILFAST"}),
+        F.when(
+            F.col("metadata").isNull() | is_json(F.col("metadata")),
+            F.from_json("metadata", schema, {"mode": "FAILFAST"}),
+        ).otherwise(F.raise_error(F.concat(F.lit("invalid JSON in the metadata of event "), F.col("id").cast("string")))),
     )
 
 
@@ -252,7 +243,7 @@ SELECT id, review_request_id, listened_on, repository_uid, {_STAMP} FROM review_
 """
 LOAD_USAGE_HISTORY_SQL = f"""
 SELECT id, repository_uid, tenant_uid, snapshot_id, snapshot_time,
-       CAST(round(CAST(json_extract_string(data, '$.eloc') AS DECIMAL(38, 10)), 0) AS BIGINT) AS loc, {_STAMP}
+       CAST(round(CAST(json_extract_string(data, '$.eloc') AS DECIMAL(38, 19)), 0) AS BIGINT) AS loc, {_STAMP}
 FROM usage_snapshots
 """
 LOAD_DELETED_ACCOUNTS_SQL = f"""

@@ -258,15 +258,6 @@ QUEUE_HEALTH_REPORTS_SQL = "\nUNION ALL\n".join(
 )
 
 
-USAGE_REPORTS_SQL = "\nUNION ALL\n".join(
-    _count_sql(sheet, sql, status=False)
-    for sheet, sql in zip(
-        USAGE_SHEETS,
-        (reports.LATEST_SCAN_SQL, reports.PR_OUTCOMES_SQL, reports.USER_ACTIVITY_SQL, reports.CHURN_SQL),
-    )
-)
-
-
 # ------------------------------------------------------------------------------ runners
 def run_refresh_mart(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Refresh a new mart under the shared folder and report each table's outcome."""

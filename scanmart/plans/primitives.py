@@ -27,7 +27,7 @@ from scanmart.operators.filters import drop_excluded
 from scanmart.operators.latest import latest_per_key, nulls_high
 from scanmart.operators.ownership import ownership
 from scanmart.operators.sequence import previous_and_position
-from scanmart.plans.mart import deleted_account_rows, load_repository_scan_history
+from scanmart.plans.mart import deleted_account_rows, load_repository_scan_history, tenant_licenses
 from scanmart.sinks import SnapshotStore
 from scanmart.sources import Extracts
 
@@ -45,11 +45,14 @@ def _failed():
 
 # ----------------------------------------------------------------------- sinks (S4-S7)
 def run_sink_bulk_insert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the scan history, bound by column name, to a new table; one commit."""
+    """Append the scan history's odd ids to a published table that holds the even ones."""
     df = load_repository_scan_history(_x(spark, source_dir))
     store = SnapshotStore(spark, new_work_dir(spark, "bulk_insert"))
-    path, _ = store.write("repository_scan_history", df, "append")
-    return spark.read.parquet(path)
+    table = "repository_scan_history"
+    for run_id, kind, rows in (("first", "full", df.where("id % 2 = 0")), ("second", "append", df.where("id % 2 != 0"))):
+        path, count = store.write(table, rows, run_id)
+        store.publish([(table, run_id, path, count)], CFG.as_of_text, kind=kind)
+    return store.read(table)
 
 
 def run_normalize_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,16 +222,18 @@ def run_agg_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (organization, package, license dates) rows as the organization load
     projects them."""
     x = _x(spark, source_dir)
-    lic = x["tenants"].select(F.col("id").alias("tenant_id"), F.explode("licenses").alias("l")).select(
-        "tenant_id", "l.package_id", F.to_date("l.created_dt").alias("created"), F.to_date("l.expiry_dt").alias("expiry")
-    )
-    return lic.distinct()
+    licenses = tenant_licenses(x).select(
+        "tenant_id", "package_id", F.to_date("created_dt").alias("created"), F.to_date("expiry_dt").alias("expiry")
+    ).distinct()
+    orgs = x["organizations"].select(F.col("id").alias("organization_id"), "tenant_id")
+    return orgs.join(licenses, "tenant_id").select("organization_id", "package_id", "created", "expiry")
 
 
 AGG_DISTINCT_ROWS_SQL = """
-SELECT DISTINCT tenant_id, package_id, CAST(timezone('UTC', created_dt) AS DATE) AS created,
+SELECT DISTINCT o.id AS organization_id, package_id, CAST(timezone('UTC', l.created_dt) AS DATE) AS created,
        CAST(timezone('UTC', expiry_dt) AS DATE) AS expiry
-FROM (SELECT id AS tenant_id, unnest(licenses, recursive := true) FROM tenants)
+FROM (SELECT id AS tenant, unnest(licenses, recursive := true) FROM tenants) l
+JOIN organizations o ON o.tenant_id = l.tenant
 """
 
 
@@ -386,7 +391,7 @@ SORT_ASCENDING_SQL = "SELECT id, name FROM repositories ORDER BY id"
 def run_sort_text_descending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queue rows sorted by their update time rendered as text, descending, NULLs first."""
     q = _x(spark, source_dir)["scan_queue"].select("scan_id", utc_text("updated_on").alias("updated_on"))
-    return q.orderBy(F.desc_nulls_first("updated_on"))
+    return q.orderBy(F.desc_nulls_first("updated_on"), "scan_id")
 
 
 def run_top1_per_group(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scanmart.config import new_work_dir, use_utc
+from scanmart.functions.json import is_json
 from scanmart.sources import Extracts
 from scanmart.sources.extracts import RAW_TABLES
 
@@ -141,16 +143,15 @@ JSON_COLUMNS: dict[str, str] = {
 }
 
 
-def _is_json(c: Column) -> Column:
-    """True when non-null text parses as JSON (any value, not only objects)."""
-    return F.try_parse_json(c).isNotNull() | (F.trim(c) == "null")
-
-
 def _failures(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
     """(column, rule, failing-condition) for one raw table; conditions count per row, or per
     list entry for nested columns (as the number of failing entries)."""
     first = df.columns[0]
     rules: list[tuple[str, str, Column]] = [(first, "null_key", F.col(first).isNull().cast("int"))]
+    for nested in df.schema.fields:
+        if isinstance(nested.dataType, ArrayType) and "id" in nested.dataType.elementType.names:
+            entries = F.coalesce(F.col(nested.name), F.array())
+            rules.append((f"{nested.name}.id", "null_key", F.size(F.filter(entries, lambda x: x["id"].isNull()))))
     for col, limit in LENGTH_LIMITS.get(table, {}).items():
         if "." in col:
             parent, field = col.split(".")
@@ -161,7 +162,7 @@ def _failures(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
         rules.append((col, "too_long", F.coalesce(bad, F.lit(0))))
     if table in JSON_COLUMNS:
         col = JSON_COLUMNS[table]
-        rules.append((col, "bad_json", (F.col(col).isNotNull() & ~_is_json(F.col(col))).cast("int")))
+        rules.append((col, "bad_json", (F.col(col).isNotNull() & ~is_json(F.col(col))).cast("int")))
     if table == "metering":
         rules.append(("value", "nan", F.coalesce(F.isnan("value").cast("int"), F.lit(0))))
     return rules
@@ -215,7 +216,7 @@ def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -
     failures = reduce(DataFrame.unionByName, records)
     if quarantine_dir is not None:
         failures.write.mode("error").partitionBy("table").parquet(quarantine_dir)
-        failures = spark.read.parquet(quarantine_dir)
+        failures = spark.read.schema(failures.schema).parquet(quarantine_dir)
     return failures.groupBy("table", "column", "rule").agg(F.sum("bad").cast("long").alias("bad_rows"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, use_utc
@@ -55,6 +55,27 @@ FROM scan_queue WHERE started_on <= TIMESTAMPTZ '2024-01-26 12:00:00+00' GROUP B
 """
 
 
+def queue_backlog_trend(extracts: Extracts, min_hours: int = 12) -> DataFrame:
+    """Stuck scans per day and module, from the last saved state of the queue on each UTC day.
+
+    A row is stuck when it started at least ``min_hours`` before the state was saved. Every
+    module has a row on every day with a state; change compares with the day before it.
+    """
+    day = F.to_date("snapshot_on").alias("day")
+    states = extracts["queue_snapshots"]
+    last = states.groupBy(day).agg(F.max("snapshot_on").alias("snapshot_on"))
+    stuck = (
+        states.where(F.col("started_on") <= F.col("snapshot_on") - F.expr(f"interval {int(min_hours)} hours"))
+        .join(last, "snapshot_on").groupBy("day", "module_name").agg(F.count("*").alias("stuck"), F.count_distinct("scan_id").alias("scans"))
+    )
+    # Each module with all days: both sides are small summaries of the table.
+    days = last.agg(F.collect_list("day").alias("days"))
+    modules = states.select("module_name").distinct().join(F.broadcast(days)).select("module_name", F.explode("days").alias("day"))
+    counts = modules.join(stuck, ["day", "module_name"], "left").fillna(0, ["stuck", "scans"])
+    before = F.lag("stuck").over(Window.partitionBy("module_name").orderBy("day"))
+    return counts.select("day", "module_name", "stuck", "scans", (F.col("stuck") - before).alias("change"))
+
+
 def run_stuck_scan_age_buckets(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     use_utc(spark)
     return stuck_scan_age_buckets(Extracts(spark, source_dir), cfg)
@@ -63,3 +84,8 @@ def run_stuck_scan_age_buckets(spark: SparkSession, source_dir: str, cfg: RunCon
 def run_queue_wait_by_module(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     use_utc(spark)
     return queue_wait_by_module(Extracts(spark, source_dir), cfg)
+
+
+def run_queue_backlog_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return queue_backlog_trend(Extracts(spark, source_dir))

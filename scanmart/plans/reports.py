@@ -5,7 +5,7 @@ activity per membership, and churned accounts. Queue-health reports (over the ra
 operational tables, at the run instant): stuck full scans, stuck PR scans, and this week's
 failed full and PR scans.
 
-Each ``*_SQL`` constant states the same report for DuckDB over the raw extracts registered
+``*_SQL`` constants state the queue-health and latest-scan reports for DuckDB over the raw extracts registered
 as views under their table names; the tests compare the Spark plan with it.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import DEFAULT_CONFIG, RunConfig, use_utc
+from scanmart.config import DEFAULT_CONFIG, RunConfig, checkpointed, use_utc
 from scanmart.functions import (
     json_text,
     subscription_label,
@@ -26,7 +26,7 @@ from scanmart.functions import (
 from scanmart.operators.filters import drop_excluded
 from scanmart.operators.latest import latest_per_key, nulls_high
 from scanmart.operators.ownership import ownership
-from scanmart.plans.mart import Mart
+from scanmart.plans.mart import Mart, deleted_account_rows
 from scanmart.sources import Extracts
 
 
@@ -133,20 +133,6 @@ def pr_outcomes(mart: Mart) -> DataFrame:
     )
 
 
-PR_OUTCOMES_SQL = """
-SELECT r.id AS repo_id, r.name AS repo_name, r.uid AS repo_uid,
-       json_extract_string(r.repo_meta, '$.url') AS repo_url,
-       count(q.review_request_id) AS total_prs_scanned,
-       count(q.review_request_id) FILTER (WHERE q.status = 'SUCCESS') AS successful,
-       count(q.review_request_id) FILTER (WHERE q.status = 'FAIL') AS failed,
-       count(q.review_request_id) FILTER (WHERE q.status = 'NO_FILES') AS no_files
-FROM repositories r
-JOIN review_requests rr ON r.uid = rr.repository_uid
-JOIN pr_queue q ON q.review_request_id = rr.id AND rr.repository_uid = q.repository_uid
-GROUP BY 1, 2, 3, 4
-"""
-
-
 def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per user and membership: repositories, lines of code, scans, languages, last login,
     package and a subscription label ('User Data Analysis'), after e-mail exclusions.
@@ -183,14 +169,13 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("loc_rows"))
     )
     # One row per counted (repository, loc value).
-    repo_values = (
+    # Feeds three aggregates below, so it is materialised (one row per counted pair).
+    repo_values = checkpointed(
         mart["repository"].select(F.col("id").alias("repository_id"), "uid", "organization_id")
         .join(lang_rows, "repository_id")
         .join(scan_rows, "repository_id")
         .join(loc_rows, "uid")
         .withColumn("weight", F.col("scan_rows") * F.col("lang_rows") * F.col("loc_rows"))
-        # Feeds three aggregates below; materialised once (one row per counted pair).
-        .checkpoint(eager=True)
     )
     org_totals = repo_values.groupBy("organization_id").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -233,7 +218,7 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     # First per group and organization (membership rows of one organization collapse;
     # materialised once because both the group totals and the loc of multi-organization
     # groups read it) ...
-    per_org = people.groupBy(*keys, "organization_id").agg(
+    per_org = checkpointed(people.groupBy(*keys, "organization_id").agg(
         F.sum("weight").alias("weight"),
         F.first("pairs").alias("pairs"),
         F.first("loc_sum").alias("loc_sum"),
@@ -242,11 +227,12 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         F.max("last_login_dt").alias("last_login"),
         F.max("member_status").alias("max_status"),
         F.max("package_name").alias("package_name"),
-    ).join(org_langs, "organization_id", "left").checkpoint(eager=True)
+    ).join(org_langs, "organization_id", "left"))
     # ... then per group. A group spans several organizations only when a slug repeats
-    # within a tenant; its loc is the sum of the distinct values over those organizations.
+    # within a tenant; its loc is the sum of the distinct values over those organizations,
+    # computed once for each such set of organizations, however many groups have it.
     groups = per_org.groupBy(*keys).agg(
-        F.count("organization_id").alias("orgs"),
+        F.array_sort(F.collect_set("organization_id")).alias("orgs"),
         F.sum("loc_sum").alias("loc_single"),
         F.coalesce(F.sum("pairs"), F.lit(0)).alias("repocount"),
         F.coalesce(F.sum("weight"), F.lit(0)).alias("scancount"),
@@ -257,21 +243,13 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
         F.max("max_status").alias("max_status"),
         F.max("package_name").alias("package_name"),
     )
-    multi = groups.where(F.col("orgs") > 1).select(*keys)
-    multi_loc = (
-        per_org.join(multi, [per_org[k].eqNullSafe(multi[k]) for k in keys], "left_semi")
-        .select(*keys, "organization_id")
-        .join(org_values, "organization_id")
-        .select(*keys, "loc").distinct()
-        .groupBy(*keys).agg(F.sum("loc").alias("loc_multi"))
+    sets = groups.where(F.size("orgs") > 1).select("orgs").distinct()
+    set_loc = (
+        sets.select("orgs", F.explode("orgs").alias("organization_id")).join(org_values, "organization_id")
+        .select("orgs", "loc").distinct().groupBy("orgs").agg(F.sum("loc").alias("loc_of_set"))
     )
-    out = groups.join(
-        multi_loc, [groups[k].eqNullSafe(multi_loc[k]) for k in keys], "left"
-    ).select(
-        *[groups[k] for k in keys],
-        F.when(groups["orgs"] > 1, multi_loc["loc_multi"]).otherwise(groups["loc_single"]).alias("loc"),
-        "repocount", "scancount", "langs", "signed_up", "account_type", "last_login",
-        "max_status", "package_name",
+    out = groups.join(set_loc, "orgs", "left").withColumn(
+        "loc", F.when(F.size("orgs") > 1, F.col("loc_of_set")).otherwise(F.col("loc_single"))
     )
     user_status = F.when(F.col("max_status") == "D", F.lit("Deleted")).otherwise(F.lit("Active"))
     expiry = F.col("license_expiry_date").cast("timestamp")
@@ -294,73 +272,6 @@ def user_activity(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     ).orderBy(F.asc_nulls_last("email"))
 
 
-def _user_activity_sql() -> str:
-    """DuckDB: the user report as its plain chain of right joins over the mart (the mart
-    tables built by the load statements), with the default run instant and exclusions."""
-    from scanmart.plans import mart as m
-
-    tables = {
-        "m_repository": m.LOAD_REPOSITORY_SQL, "m_repository_language": m.LOAD_REPOSITORY_LANGUAGE_SQL,
-        "m_language": m.LOAD_LANGUAGE_SQL, "m_repository_scan_history": m.LOAD_REPOSITORY_SCAN_HISTORY_SQL,
-        "m_license_metrics": m.LOAD_LICENSE_METRICS_SQL, "m_organization": m.LOAD_ORGANIZATION_SQL,
-        "m_tenant": m.LOAD_TENANT_SQL, "m_organization_user": m.LOAD_ORGANIZATION_USER_SQL,
-        "m_user_integration": m.LOAD_USER_INTEGRATION_SQL, "m_user": m.LOAD_USER_SQL,
-    }
-    ctes = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in tables.items())
-    return f"""
-WITH {ctes},
-fine AS (
-  SELECT t.uid AS tenant_uid, u.email, lm.value AS loc,
-         array_agg(DISTINCT l.name) FILTER (WHERE l.name IS NOT NULL) AS langs,
-         max(u.created_dt) AS signed_up, count(DISTINCT r.id) AS repocount, count(rsh.id) AS scancount,
-         max(o.type) AS account_type, max(ui.last_login_dt) AS last_login,
-         CASE WHEN max(ou.status) = 'D' THEN 'Deleted' ELSE 'Active' END AS user_status,
-         max(o.package_name) AS package_name, o.license_expiry_date, o.slug AS organization, ou.role_name
-  FROM m_repository r
-  RIGHT JOIN m_repository_language rl ON r.id = rl.repository_id
-  RIGHT JOIN m_language l ON rl.language_id = l.id
-  RIGHT JOIN m_repository_scan_history rsh ON r.id = rsh.repository_id
-  RIGHT JOIN m_license_metrics lm ON r.uid = lm.ident AND lm.metric = 'loc'
-  RIGHT JOIN m_organization o ON r.organization_id = o.id
-  RIGHT JOIN m_tenant t ON t.tenant_id = o.tenant_id
-  RIGHT JOIN m_organization_user ou ON ou.organization_id = o.id
-  RIGHT JOIN m_user_integration ui ON ui.user_id = ou.user_id
-  RIGHT JOIN m_user u ON u.id = ui.user_id
-  WHERE u.email IS NOT NULL AND NOT lower(u.email) LIKE '%staff.example'
-  GROUP BY u.email, lm.value, o.license_expiry_date, o.slug, t.uid, ou.role_name),
-coarse AS (
-  SELECT tenant_uid, organization, email, role_name, license_expiry_date,
-         list_sort(list_distinct(flatten(list(coalesce(langs, []))))) AS langs,
-         sum(repocount) AS repocount, sum(scancount) AS scancount, sum(CAST(loc AS DOUBLE)) AS loc,
-         max(signed_up) AS signed_up, max(account_type) AS account_type, max(last_login) AS last_login,
-         max(user_status) AS user_status, max(package_name) AS package_name
-  FROM fine GROUP BY tenant_uid, organization, email, role_name, license_expiry_date)
-SELECT tenant_uid, organization, role_name, email,
-       CAST(timezone('UTC', signed_up) AS DATE) AS sign_up_date, CAST(repocount AS BIGINT) AS repository_count,
-       loc, CAST(scancount AS BIGINT) AS number_of_scan, array_to_string(langs, ',') AS languages,
-       account_type AS type, CAST(timezone('UTC', last_login) AS DATE) AS last_login_date, user_status,
-       package_name, CAST(license_expiry_date AS DATE) AS license_expiry_date,
-       CASE
-         WHEN license_expiry_date > TIMESTAMP '2024-01-26 00:00:00' AND user_status = 'Deleted' THEN 'User Deleted'
-         WHEN license_expiry_date > TIMESTAMP '2024-01-26 00:00:00' AND user_status = 'Active' THEN
-           'Subscription will expire in '
-           || CAST((epoch_us(license_expiry_date) - epoch_us(TIMESTAMP '2024-01-26 12:00:00')) // 86400000000 AS VARCHAR)
-           || ' days '
-           || CAST(((epoch_us(license_expiry_date) - epoch_us(TIMESTAMP '2024-01-26 12:00:00')) // 3600000000) % 24 AS VARCHAR)
-           || ' Hours '
-         WHEN license_expiry_date IS NULL AND user_status = 'Deleted' THEN 'User Deleted'
-         WHEN license_expiry_date IS NULL AND user_status = 'Active' THEN 'Free package subscription'
-         WHEN license_expiry_date < TIMESTAMP '2024-01-26 00:00:00' THEN 'Expired'
-         ELSE 'Subscription expired'
-       END AS subscription_details
-FROM coarse
-ORDER BY email
-"""
-
-
-USER_ACTIVITY_SQL = _user_activity_sql()
-
-
 def churn(mart: Mart, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Deleted accounts with reasons and lifetime ('Deleted Account Details')."""
     d = drop_excluded(
@@ -402,7 +313,7 @@ def stuck_scans(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFram
             "tenant_uid",
             whole_hours_between(queue["started_on"], cfg.as_of_ts()).alias("scan_age"),
         )
-        .orderBy(F.desc_nulls_first("updated_on"))
+        .orderBy(F.desc_nulls_first("updated_on"), "scan_id", "module_name")
     )
 
 
@@ -454,7 +365,7 @@ def stuck_pr_scans(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataF
             whole_hours_between(q["created_on"], cfg.as_of_ts()).alias("scan_age"),
         )
         .distinct()
-        .orderBy(F.desc_nulls_first("updated_on"))
+        .orderBy(F.desc_nulls_first("updated_on"), "review_request_id", "session_id")
     )
 
 
@@ -502,7 +413,7 @@ def failed_scans(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> DataFra
             utc_text("started_on").alias("started_on"),
             utc_text("ended_on").alias("ended_on"),
         )
-        .orderBy(F.desc_nulls_first("ended_on"))
+        .orderBy(F.desc_nulls_first("ended_on"), "scan_id", "started_on")
     )
 
 
@@ -544,7 +455,7 @@ def failed_pr_scans(extracts: Extracts, cfg: RunConfig = DEFAULT_CONFIG) -> Data
             utc_text("created_on").alias("created_on"),
             utc_text("updated_on").alias("updated_on"),
         )
-        .orderBy(F.desc_nulls_first("updated_on"))
+        .orderBy(F.desc_nulls_first("updated_on"), "session_id", "created_on")
     )
 
 
@@ -562,30 +473,6 @@ WHERE q.status = 'FAIL'
 ORDER BY updated_on DESC NULLS FIRST
 """
 
-CHURN_SQL = """
-WITH d AS (
-  SELECT json_extract_string(metadata, '$.old_value.customer_id') AS customer_id,
-         json_extract_string(metadata, '$.old_value.user_name') AS user_name,
-         json_extract_string(metadata, '$.old_value.email') AS email,
-         replace(replace(CAST(json_extract(metadata, '$.old_value.reasons') AS VARCHAR), '[', ''), ']', '') AS churn_details,
-         CAST(substr(json_extract_string(metadata, '$.old_value.created_dt'), 1, 10) AS DATE) AS c,
-         CAST(timezone('UTC', created_dt) AS DATE) AS d
-  FROM event_log WHERE event_type = 'ACCOUNT_DELETED')
-SELECT customer_id, user_name, email,
-       CASE WHEN churn_details = 'null' THEN NULL ELSE churn_details END AS churn_details,
-       c AS account_created_date, d AS account_deleted_date,
-       CASE WHEN d - c = 0 THEN '1' ELSE CAST(d - c AS VARCHAR) END AS account_used_period_total_days,
-       CASE WHEN c IS NULL OR d IS NULL THEN NULL ELSE
-         (CASE WHEN date_part('month', age(d, c)) = 0 THEN ''
-               ELSE CAST(date_part('month', age(d, c)) AS VARCHAR) || ' Month ' END) ||
-         (CASE WHEN date_part('day', age(d, c)) = 0 THEN '1 Day '
-               ELSE CAST(date_part('day', age(d, c)) AS VARCHAR) || ' Day ' END) END
-         AS account_used_period_months
-FROM d
-WHERE email IS NOT NULL AND NOT lower(email) LIKE '%staff.example'
-"""
-
-
 # ------------------------------------------------------------------------------ runners
 def run_report_latest_scan(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     use_utc(spark)
@@ -604,7 +491,9 @@ def run_report_user_activity(spark: SparkSession, source_dir: str, cfg: RunConfi
 
 def run_report_churn(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     use_utc(spark)
-    return churn(Mart.built_from(Extracts(spark, source_dir), cfg), cfg)
+    # The report shows no row numbers, so the rows are taken before they are numbered.
+    rows = deleted_account_rows(Extracts(spark, source_dir)["event_log"])
+    return churn(Mart(lambda name: rows), cfg)
 
 
 def run_report_stuck_scans(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -539,38 +539,71 @@ FROM b JOIN t USING (repository_id) WHERE b.r = 1
 """
 
 
+def peak_concurrent_scans(extracts: Extracts) -> DataFrame:
+    """Most scans running at once on each UTC day, when that began, and the day's running time.
+
+    A scan runs from its start up to, but not including, its end, and counts on every day it
+    touches. Starts and ends are netted per instant first, so the running total of a day only
+    goes over its distinct instants.
+    """
+    scans = extracts["scan_history"].select("id", "started_on", "ended_on").where("ended_on > started_on").dropDuplicates(["id"])
+    day, until = F.to_date("started_on"), F.to_date(F.col("ended_on") - F.expr("interval 1 microsecond"))
+    parts = scans.withColumn("day", F.explode(F.sequence(day, until))).select(
+        "day", F.greatest("started_on", F.col("day").cast("timestamp")).alias("begin"),
+        F.least("ended_on", F.date_add("day", 1).cast("timestamp")).alias("end"),
+    )
+    changes = parts.select("day", F.inline(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    ))).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    peaks = changes.select("day", "at", running.alias("running")).groupBy("day").agg(
+        F.max("running").alias("peak"), F.min_by("at", F.struct(-F.col("running"), "at")).alias("peak_from")
+    )
+    hours = parts.groupBy("day").agg((F.sum(F.unix_micros("end") - F.unix_micros("begin")) / 3.6e9).alias("busy_hours"))
+    return peaks.join(hours, "day")
+
+
+def repository_scan_retention(extracts: Extracts) -> DataFrame:
+    """Share of each monthly cohort of repositories that is still scanned in later months.
+
+    A repository belongs to the month of its first scan.
+    """
+    months = extracts["scan_history"].where("started_on is not null").select(
+        "repository_id", F.trunc("started_on", "month").alias("month")
+    ).distinct()
+    cohorts = months.groupBy("repository_id").agg(F.min("month").alias("cohort"))
+    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("repositories"))
+    active = months.join(cohorts, "repository_id").groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    ).agg(F.count("*").alias("active"))
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_since", "repositories", "active", (F.col("active") / F.col("repositories")).alias("active_share")
+    )
+
+
+REPOSITORY_SCAN_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT repository_id, date_trunc('month', timezone('UTC', started_on)) AS month
+           FROM scan_history WHERE started_on IS NOT NULL),
+c AS (SELECT repository_id, min(month) AS cohort FROM m GROUP BY 1),
+n AS (SELECT cohort, count(*) AS repositories FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       repositories, count(*) AS active, count(*) / repositories AS active_share
+FROM m JOIN c USING (repository_id) JOIN n USING (cohort) GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------------------------ approximate
-def approx_daily_active_repositories(
-    extracts: Extracts, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
+def approx_daily_active_repositories(extracts: Extracts, precision: int = 14) -> DataFrame:
     """Estimated distinct repositories and exact scan rows per UTC day.
 
-    Distinct repositories come from a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``) that merges map-side, so a busy day costs one small sketch per task. At small
-    cardinalities one register collision already moves an estimate by more than a few
-    percent, so days whose estimate is under ``exact_below`` are counted exactly from
-    their (day, repository) pairs, which are few on such days.
+    Distinct repositories come from a HyperLogLog sketch with 2^precision registers, which
+    merges map-side: a busy day costs one small sketch per task.
     """
-    s = extracts["scan_history"].where(F.col("started_on").isNotNull()).select(
-        F.to_date("started_on").alias("day"), "repository_id"
-    )
-    est = s.groupBy("day").agg(
-        F.approx_count_distinct("repository_id", rsd).alias("estimate"),
+    s = extracts["scan_history"].where(F.col("started_on").isNotNull())
+    return s.groupBy(F.to_date("started_on").alias("day")).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("repository_id", F.lit(precision))), F.lit(0)).alias("repositories"),
         F.count(F.lit(1)).alias("scans"),
     )
-    small = est.where(F.col("estimate") < exact_below).select("day")
-    # One row per day of history at most: a bounded broadcast.
-    exact = (
-        s.join(F.broadcast(small), "day")
-        .where(F.col("repository_id").isNotNull())
-        .select("day", "repository_id").distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "day", "left").select(
-        "day",
-        F.coalesce(F.col("exact"), F.col("estimate"), F.lit(0)).cast("long").alias("repositories"),
-        "scans",
-    )
 
 
 def approx_scan_duration_quantiles(extracts: Extracts, accuracy: int = 10_000) -> DataFrame:
@@ -618,6 +651,8 @@ run_scan_failure_anomalies = _run(scan_failure_anomalies)
 run_scan_gaps_per_repository = _run(scan_gaps_per_repository)
 run_scan_sessions = _run(scan_sessions)
 run_failure_streaks = _run(failure_streaks)
+run_peak_concurrent_scans = _run(peak_concurrent_scans)
+run_repository_scan_retention = _run(repository_scan_retention)
 run_approx_daily_active_repositories = _run(approx_daily_active_repositories)
 run_approx_scan_duration_quantiles = _run(approx_scan_duration_quantiles)
 

@@ -45,7 +45,8 @@ def export_bundle(
             rows = df.count()
             writer = df.write.mode("error")
             if fmt == "csv":
-                writer.option("header", True).csv(path)
+                # Text is exported unchanged: blanks stay, quotes are doubled as spreadsheets expect.
+                writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             else:
                 writer.format(fmt).save(path)
         finally:

@@ -11,30 +11,19 @@ The store works on any Hadoop-compatible file system and needs no rename support
 from __future__ import annotations
 
 import os
-import threading
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanmart.sinks.fs import path_exists
 
 MANIFEST_SCHEMA = (
-    "table string, run_id string, path string, rows long, as_of string, published_at string"
+    "table string, run_id string, path string, rows long, as_of string, published_at string, kind string, mark string"
 )
 
-
-_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _lock_for(path: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _LOCKS.setdefault(path, threading.Lock())
-
-
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -58,23 +47,24 @@ class SnapshotStore:
         # Parquet footers hold row counts, so counting the written files reads no data.
         return path, self.spark.read.parquet(path).count()
 
-    def publish(self, entries: list[tuple[str, str, str, int]], as_of: str) -> None:
+    def publish(
+        self, entries: list[tuple[str, str, str, int]], as_of: str, kind: str = "full", mark: str | None = None
+    ) -> None:
         """Publish (table, run_id, path, rows) entries in one atomic manifest append.
 
-        Appends to one manifest are serialized: concurrent jobs writing into the same
-        folder would share the output committer's temporary directory.
+        kind 'full' replaces what readers see of a table, 'append' adds to it. ``mark`` is a
+        note of the load's progress, published with its rows. Every append writes a folder of
+        its own in the manifest, so jobs that publish at the same time don't meet.
         """
         now = datetime.now(timezone.utc).isoformat()
-        rows = [(t, r, p, n, as_of, now) for t, r, p, n in entries]
-        with _lock_for(self.manifest_path):
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-                self.manifest_path
-            )
+        rows = [(t, r, p, n, as_of, now, kind, mark) for t, r, p, n in entries]
+        entry = os.path.join(self.manifest_path, f"entry-{uuid.uuid4().hex}")
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.json(entry)
 
     def manifest(self) -> DataFrame:
         if not path_exists(self.spark, self.manifest_path):  # nothing published yet
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+        return self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", True).json(self.manifest_path)
 
     def published_runs(self, run_id: str) -> dict[str, int]:
         """Tables published for ``run_id`` and their row counts (manifest metadata only)."""
@@ -89,13 +79,25 @@ class SnapshotStore:
         return row["path"] if row else None
 
     def read(self, table: str, schema: StructType | None = None, run_id: str | None = None) -> DataFrame:
-        path = self.latest_path(table, run_id)
-        if path is None:
+        paths = [r["path"] for r in self.current(table)] if run_id is None else [self.latest_path(table, run_id)]
+        if not paths or paths[0] is None:
             raise FileNotFoundError(f"no published snapshot of {table!r} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
+
+    def current(self, table: str) -> list[Row]:
+        """Manifest rows that make up a table now: its newest full snapshot and later appends."""
+        rows = self.manifest().where(F.col("table") == table).orderBy("published_at").collect()
+        full = max((i for i, r in enumerate(rows) if r["kind"] != "append"), default=0)
+        return rows[full:]
+
+    def expired(self) -> DataFrame:
+        """Published folders (table, path) that readers of the current tables no longer use."""
+        newest = F.max(F.when(F.col("kind") != "append", F.col("published_at")))
+        full = self.manifest().groupBy("table").agg(newest.alias("newest"))
+        return self.manifest().join(full, "table").where("published_at < newest").select("table", "path")
 
 
 def new_run_id(as_of: datetime | None = None) -> str:

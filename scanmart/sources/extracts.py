@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared types of the raw extracts (Spark DDL; timestamps are zoned, UTC).
@@ -63,9 +64,23 @@ RAW_SCHEMAS: dict[str, str] = {
         "snapshot_time timestamp, data string"
     ),
     "event_log": "id bigint, event_type string, metadata string, created_dt timestamp",
+    "billing_accounts": "id bigint, user_id bigint, customer_id string, created_dt timestamp",
+    "queue_snapshots": (
+        "snapshot_on timestamp, scan_id string, repository_id bigint, current_step string, "
+        "status string, module_name string, started_on timestamp, updated_on timestamp"
+    ),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# Tables that feed the mart and its reports.
+RAW_TABLES = tuple(t for t in RAW_SCHEMAS if t not in ("billing_accounts", "queue_snapshots"))
+
+# Nested lists, the flat tables that hold the same entries, and their column with the owner's id.
+FLAT_TABLES = {
+    ("tenants", "licenses"): ("tenant_licenses", "tenant_id"),
+    ("organizations", "members"): ("organization_members", "organization_id"),
+    ("users", "integrations"): ("user_integrations", "user_id"),
+    ("repositories", "languages"): ("repository_languages", "repository_id"),
+}
 
 
 def raw_schema(name: str) -> StructType:
@@ -78,10 +93,12 @@ class Extracts:
     ``Extracts(spark, folder)`` reads ``folder/<table>.parquet``. ``Extracts.from_jdbc``
     reads the same tables from a relational database with partitioned, parallel reads.
     Each table is read with its declared schema so that every job sees stable types.
+    With ``flat``, lists are not nested: the reader also gives the tables in FLAT_TABLES.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, reader=None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, reader=None, flat: bool = False):
         self.spark = spark
+        self.flat = flat
         self.folder = folder
         self._reader = reader
         self._cache: dict[str, DataFrame] = {}
@@ -100,6 +117,15 @@ class Extracts:
             self._cache[name] = df
         return self._cache[name]
 
+    def entries(self, name: str, column: str) -> DataFrame:
+        """Entries of a nested list, one per row, with the id of the row that holds them."""
+        table, owner = FLAT_TABLES[name, column]
+        if self.flat:
+            return self._reader(table)
+        rows = self[name].select(F.col("id").alias(owner), F.explode(column).alias("entry"))
+        own = [f.name for f in rows.schema["entry"].dataType.fields]
+        return rows.select(owner, *(F.col(f"entry.{c}").alias(c) for c in own))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
@@ -134,4 +160,4 @@ class Extracts:
                 fetchsize,
             )
 
-        return cls(spark, None, reader)
+        return cls(spark, None, reader, flat=True)

@@ -22,6 +22,7 @@ from scanmart.functions import json_text, rounded_eloc, whole_hours_between
 from scanmart.operators.ownership import ownership
 from scanmart.plans.mart import deleted_account_rows
 from scanmart.sinks import SnapshotStore
+from scanmart.sinks.fs import path_exists
 from scanmart.sinks.fs import is_directory
 from scanmart.sources import Extracts
 from scanmart.sources.extracts import raw_schema
@@ -64,6 +65,13 @@ def _append_to_files(df: DataFrame, paths: StreamPaths, name: str) -> None:
     q.awaitTermination()
 
 
+def _appended(spark: SparkSession, paths: StreamPaths, stream: DataFrame) -> DataFrame:
+    """Everything that a stream has appended; empty before its first file."""
+    if not path_exists(spark, paths.sink):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(paths.sink)
+
+
 def _latest_by_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the highest ``_batch`` (replays of one batch are identical)."""
     cols = [c for c in rows.columns if c not in keys and c != "_batch"]
@@ -187,7 +195,7 @@ def stream_stuck_scan_alerts(
         whole_hours_between(F.col("started_on"), cfg.as_of_ts()).alias("scan_age"),
     )
     _append_to_files(alerts, paths, "stuck_scan_alerts")
-    return spark.read.parquet(paths.sink)
+    return _appended(spark, paths, alerts)
 
 
 def stream_pr_failures(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
@@ -201,7 +209,7 @@ def stream_pr_failures(spark: SparkSession, source_dir: str, paths: StreamPaths)
         "repository_uid", "created_on", json_text("meta", "message").alias("reason"),
     )
     _append_to_files(out, paths, "pr_failures")
-    return spark.read.parquet(paths.sink)
+    return _appended(spark, paths, out)
 
 
 def stream_account_deletions(spark: SparkSession, source_dir: str, paths: StreamPaths) -> DataFrame:
@@ -214,7 +222,7 @@ def stream_account_deletions(spark: SparkSession, source_dir: str, paths: Stream
         "account_created_dt", "account_deleted_dt",
     )
     _append_to_files(rows, paths, "account_deletions")
-    return spark.read.parquet(paths.sink)
+    return _appended(spark, paths, rows)
 
 
 # DuckDB statements of the streams' final results over a whole table.

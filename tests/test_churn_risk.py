@@ -1,56 +1,52 @@
-"""The churn model learns a planted signal: accounts that stopped changing plans and
-inviting users get deleted. All events are made up for the test."""
+"""The churn model learns a planted signal: users whose repositories are no longer scanned
+delete their accounts. All users and events are made up for the test."""
 
 import datetime as dt
+import json
 import random
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
-
 from scanmart.config import use_utc
-from scanmart.plans.churn_risk import account_features, churn_model, churn_risk_scores
+from scanmart.plans.churn_risk import churn_risk_scores, user_deletions
 from scanmart.sources import Extracts
 from tests.tables import write_extracts
 
 UTC = dt.timezone.utc
-
-
-def _events(n=400, seed=9):
-    rnd = random.Random(seed)
-    rows, i = [], 0
-    start = dt.datetime(2023, 1, 1, tzinfo=UTC)
-    for a in range(n):
-        name = f"acct_{a}"
-        churner = a % 3 == 0
-        active = rnd.randint(1, 2) if churner else rnd.randint(4, 8)
-        t = start + dt.timedelta(days=rnd.randint(0, 30))
-        for _ in range(active):
-            i += 1
-            kind = rnd.choice(["PLAN_CHANGED", "USER_INVITED", "REPOSITORY_ADDED"])
-            plan = "Community" if churner else rnd.choice(["Team", "Business"])
-            rows.append((i, kind, '{"new_value": {"user_name": "%s", "plan": "%s"}}' % (name, plan), t))
-            t += dt.timedelta(days=rnd.randint(1, 20))
-        if churner:
-            i += 1
-            meta = '{"old_value": {"user_name": "%s", "email": "%s@mail.example", "reasons": []}, "new_value": null}'
-            rows.append((i, "ACCOUNT_DELETED", meta % (name, name), t + dt.timedelta(days=rnd.randint(60, 120))))
-    return rows
-
-
-def test_held_out_accuracy(spark):
+AS_OF = dt.datetime(2023, 10, 28, tzinfo=UTC)
+
+
+def _tables(users=240):
+    rnd, day = random.Random(4), dt.timedelta(days=1)
+    t = {name: [] for name in ("users", "organizations", "repositories", "scan_history", "event_log", "billing_accounts")}
+    for u in range(users):
+        made = AS_OF - rnd.randint(300, 600) * day
+        quits = AS_OF + rnd.randint(-180, 89) * day if u % 3 == 0 else None
+        t["users"].append((u, f"user{u}@mail.example", made, []))
+        t["organizations"].append((u, f"o{u}", f"o{u}", f"o{u}", "team", "A", None, 1, [(u, u, "A", made, 1)]))
+        t["repositories"].append((u, u, f"r{u}", f"r{u}", True, made, None, False, "{}", "github", []))
+        t["billing_accounts"].append((u, u, f"c{u}", made))
+        at = made
+        while at < (quits - 100 * day if quits else AS_OF):  # those who leave stop scanning first
+            t["scan_history"].append((len(t["scan_history"]), "s", u, at, at, "DONE", "SUCCESS", True))
+            at += 20 * day
+        if quits:
+            gone = {"old_value": {"user_name": f"u{u}", "customer_id": f"c{u}", "email": None, "reasons": []}, "new_value": None}
+            t["event_log"].append((u, "ACCOUNT_DELETED", json.dumps(gone), quits))
+    return t
+
+
+def test_scores_every_active_user_and_finds_the_signal(spark):
     use_utc(spark)
-    folder = write_extracts(spark, {"event_log": _events()})
-    features = account_features(Extracts(spark, folder)).where(F.col("events") > 0)
-    assert features.where("label = 1.0").count() == 134
-    train, test = features.randomSplit([0.7, 0.3], seed=1)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(churn_model(train).transform(test))
-    assert auc > 0.9
+    tables = _tables()
+    extracts = Extracts(spark, write_extracts(spark, tables))
+    gone = {r["user_id"]: r["deleted_on"].replace(tzinfo=UTC) for r in user_deletions(extracts).collect()}
+    assert len(gone) == 80
+    risk = {r["user_id"]: r["risk"] for r in churn_risk_scores(extracts).collect()}
+    assert set(risk) == {u[0] for u in tables["users"] if u[0] not in gone or gone[u[0]] > AS_OF}
+    leaving, staying = [risk[u] for u in risk if u in gone], [risk[u] for u in risk if u not in gone]
+    assert sum(a > b for a in leaving for b in staying) > 0.8 * len(leaving) * len(staying)
 
 
-def test_scores_only_active_accounts(spark):
+def test_without_deletions_every_risk_is_zero(spark):
     use_utc(spark)
-    folder = write_extracts(spark, {"event_log": _events(120)})
-    scores = churn_risk_scores(Extracts(spark, folder)).collect()
-    assert len(scores) == 80
-    assert all(0.0 <= r["risk"] <= 1.0 for r in scores)
-    assert [r["risk"] for r in scores] == sorted((r["risk"] for r in scores), reverse=True)
+    tables = _tables(9) | {"event_log": []}
+    assert {r["risk"] for r in churn_risk_scores(Extracts(spark, write_extracts(spark, tables))).collect()} == {0.0}

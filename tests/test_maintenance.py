@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scanmart.config import RunConfig, use_utc
 from scanmart.plans import maintenance
-from scanmart.plans.mart import Mart
+from scanmart.plans.mart import Mart, load_repository_scan_history
+from scanmart.plans.pipelines import published_mart
 from scanmart.sinks import SnapshotStore
 from scanmart.sources import Extracts
 from tests.tables import write_extracts
@@ -32,6 +33,23 @@ def test_incremental_load_appends_once_and_survives_a_stop(spark, odd):
     assert (second["appended"], second["total"]) == (0, distinct)
 
 
+def test_incremental_load_after_refreshes_adds_only_new_rows(spark, sf001):
+    use_utc(spark)
+    extracts, store = Extracts(spark, sf001), _store(spark)
+    for run in ("one", "two"):
+        path, rows = store.write("repository_scan_history", load_repository_scan_history(extracts), run)
+        store.publish([("repository_scan_history", run, path, rows)], "")
+    # A made-up scan that no earlier load has seen.
+    t = dt.datetime(2024, 1, 20, tzinfo=UTC)
+    folder = write_extracts(spark, {"scan_history": [(10**9, "scn_new", 1, t, t, "DONE", "SUCCESS", True)]})
+    for appended in (1, 0):
+        outcome = maintenance.incremental_scan_history_load(Extracts(spark, folder), store).first()
+        assert (outcome["scanned"], outcome["appended"], outcome["total"]) == (1, appended, rows + 1)
+        assert published_mart(store)["repository_scan_history"].count() == rows + 1
+    assert [r["path"] for r in store.expired().collect()] == [store.latest_path("repository_scan_history", "one")]
+    assert store.current("repository_scan_history")[-1]["mark"] == '[1000000000, "2024-01-20 00:00:00"]'
+
+
 def test_upsert_repositories_actions(spark, sf001):
     use_utc(spark)
     store = _store(spark)
