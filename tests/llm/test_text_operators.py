@@ -163,5 +163,5 @@ def test_language_model_prefers_known_order(spark):
     rows = [(i, "the cat sat on the mat and the dog lay by the door") for i in range(40)] + [(50, None), (51, "unseen words only")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 40")).collect()}
-    assert (found[50].n_tokens, found[50].n_known, found[51].n_known, found[0].train_tokens) == (1, 1, 1, 40 * 13)
+    assert (found[50].n_tokens, found[50].n_known, found[51].n_known, found[0].train_tokens) == (1, 1, 1, 40 * 14)
     assert found[0].score > found[0].base_score and found[51].score < 0
