@@ -34,8 +34,9 @@ from scanmart.llm.texts import Texts, chunks, hash_spans, hash_words, map_batche
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SHORT_PIECE = 128  # parts up to which scanning beats a heap
-CACHED_WORDS = 500_000
-BATCH_BYTES = 4 << 20  # text whose new words are merged together
+CACHED_WORDS = 200_000
+ROWS = 500  # texts that are encoded and handed on together, which bounds a task's memory
+BATCH_BYTES = 1 << 20  # text whose new words are merged together
 
 _NO_MERGE = 1 << 62
 _ID = (1 << 32) - 1
@@ -262,8 +263,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         encoder = shared.get()
-        ids = pa.array(encoder.encode_column(batch.column(1)), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
+        for start in range(0, batch.num_rows, ROWS):
+            part = batch.slice(start, ROWS)
+            ids = pa.array(encoder.encode_column(part.column(1)), pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], names=[id_col, "ids"])
 
     rows = docs.select(id_col, text_col)
     return map_batches(rows, encode, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids binary")
@@ -276,7 +279,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids")
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         encoder = shared.get()
-        return pa.array([encoder.decode(row or b"") for row in ids.to_pylist()], pa.string())
+        return pa.array((encoder.decode(row.as_py() or b"") for row in ids), pa.string())
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))
 
