@@ -213,20 +213,20 @@ def score_texts(docs: DataFrame, training: DataFrame, settings: Settings = Setti
             )
 
     schema = "doc_id bigint, n_tokens bigint, n_frequent bigint, base double, own double, rare array<bigint>"
-    map_batches(docs, score, schema).write.parquet(f"{folder}/scores")
-    scores = spark.read.schema(schema).parquet(f"{folder}/scores")
+    map_batches(docs, score, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores")
+    scores = spark.read.schema(f"{schema}, row bigint").parquet(f"{folder}/scores")
     least = max(2, math.ceil(model.tokens / settings.frequent))
     rare_tokens = float(model.class_tokens[0])
     others = vocabulary.where(F.col("count") < least).select("word", "count")
     rare_types = others.count()
     count = F.coalesce("count", F.lit(0))
     mass = F.when(count > 0, count - discount).otherwise(discount * rare_types + 1) / (rare_tokens + 1)
-    rest = scores.select("doc_id", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("doc_id").agg(
+    rest = scores.select("row", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("row").agg(
         F.sum((count > 0).cast("long")).alias("known"), F.sum(F.log10((count + 1) / total)).alias("more_base"),
         F.sum(F.log10(mass)).alias("more"),
     )
     zero = F.lit(0)
-    return scores.join(rest, "doc_id", "left").select(
+    return scores.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("known", zero)).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
         (F.col("own") + F.coalesce("more", zero)).alias("score"),

@@ -240,9 +240,11 @@ def _true_links(percent: int):
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent``.
 
-    Takes (doc_id, text) with unique ids. Returns doc_id, n_shingles, component_id (the smallest
-    doc_id that links reach, itself included) and kept (true for that document). Documents
-    without words, or with a null text, are linked with nothing.
+    Takes (doc_id, text); rows with the same id count as one document. Returns for every row
+    doc_id, n_shingles, component_id (the smallest doc_id that links reach, itself included) and
+    kept (true for that document). Documents without words, or with a null text, are linked with
+    nothing. A row with a null id only joins documents with an equal set; without one, its
+    component_id is null and it is kept.
     """
     spark, threshold = docs.sparkSession, percent / 100
     bands = band_count(threshold)
@@ -275,10 +277,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     members = members.select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
     own = F.coalesce("component_id", "doc_id")
     return sketches.select("doc_id", *same_set).join(members, same_set, "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), (own == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row, with all its columns, of each group of near duplicates.
+
+    Of rows with the same id one stays, and so it is for rows with a null id and equal texts.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, percent)
+    kept = found.where("kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key, F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
+
+
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), shingle=3, percent=85)

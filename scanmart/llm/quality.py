@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmart.config import shared_dir
@@ -98,6 +98,11 @@ def repeated_words(words: Words) -> np.ndarray:
     return _sums(np.cumsum(depth)[:-1] > 0, np.concatenate([[0], ends]))
 
 
+def row_key() -> Column:
+    """Key of a document's row, equal only for repeated rows; rows with a null id have one too."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", "source").alias("content"))
+
+
 def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
     """Statistics of each text, and the hashes and word counts of its distinct lines.
 
@@ -126,13 +131,13 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
                 pa.array(np.bincount(lines.text[marked], lines.words[marked], count).astype(np.int64)),
                 pa.ListArray.from_arrays(own, pa.array(hashes[new].view(np.int64))),
                 pa.ListArray.from_arrays(own, pa.array(sizes)),
-            ], names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            ], names=["key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                       "symbol_words", "lines", "line_words"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text")
+    rows = docs.select(row_key().alias("key"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text")
     return map_batches(
         rows, measure,
-        "doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "key struct<doc_id: bigint, content: bigint>, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>",
     )
 
@@ -141,31 +146,32 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Statistics and verdict of every document of (doc_id, text, source).
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated windows. kept: neither
-    that nor depleted. removed: hashes of the document's lines that are above the limits. A null
-    text has no words and fails; a null source is a host of its own.
+    that nor depleted. removed: hashes of the document's lines that are above the limits. key: the
+    row's key. A null text has no words and fails; a null source is a host of its own. Repeated
+    rows each get their verdict, and count as documents of their own.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/line-statistics-{uuid.uuid4().hex}"
-    text_statistics(docs, limits).write.parquet(path)
+    text_statistics(docs, limits).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     stats = spark.read.parquet(path)
     # One bit for each class of text lengths; neighbouring classes differ by a quarter.
     lengths = F.expr("shiftleft(1L, cast(least(62, floor(log(1.25, greatest(n_words, 1)))) as int))")
     lines = stats.select(
-        "doc_id", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
-    ).select("doc_id", "host", F.col("line.lines").alias("hash"), F.col("line.line_words").alias("words"), "n_words")
+        "row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
+    ).select("row", "host", F.col("line.lines").alias("hash"), F.col("line.line_words").alias("words"), "n_words")
     common = (
         lines.groupBy("host", "hash").agg(F.count("*").alias("documents"), F.bit_or(lengths).alias("lengths"))
         .where((F.col("documents") > limits.max_documents) & (F.bit_count("lengths") >= limits.min_lengths))
         .select("host", "hash")
     )
-    removed = lines.join(common, ["host", "hash"]).groupBy("doc_id").agg(
+    removed = lines.join(common, ["host", "hash"]).groupBy("row").agg(
         F.sum("words").alias("common_words"), F.collect_list("hash").alias("removed")
     )
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.col("symbol_words") - F.coalesce("common_words", F.lit(0))
-    return stats.drop("lines", "line_words", "host").join(removed, "doc_id", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
-        (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), "removed",
+    return stats.drop("lines", "line_words", "host").join(removed, "row", "left").select(
+        "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), "removed", "key",
     )
 
 
@@ -192,12 +198,13 @@ def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def filter_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The documents that the rules keep, without their lines above the limits."""
-    verdicts = judge_documents(docs, limits).where("kept").select("doc_id", "removed")
-    cleaned = F.arrow_udf(without_lines, "string")("text", "removed")
-    return docs.join(verdicts, "doc_id").withColumn("text", cleaned).drop("removed")
+    """The documents that the rules keep, without their lines above the limits; all columns stay."""
+    verdicts = judge_documents(docs, limits).where("kept").select("key", "removed").dropDuplicates(["key"])
+    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    cleaned = F.arrow_udf(without_lines, "string")(F.col("row.text"), "removed").alias("text")
+    return rows.join(verdicts, "key").select(*(cleaned if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def run_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word statistics and verdict of every document."""
-    return judge_documents(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("removed")
+    return judge_documents(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("removed", "key")

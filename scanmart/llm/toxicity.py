@@ -154,30 +154,31 @@ def learn_lexicon(texts: DataFrame, settings: Settings) -> Lexicon:
     return Lexicon(*columns)
 
 
-def with_features(docs: DataFrame, lexicon: Lexicon, keep: str = "doc_id") -> DataFrame:
-    """(keep, features vector) of every row of (keep, text); null texts count as empty."""
+def feature_vector(text: Column, lexicon: Lexicon) -> Column:
+    """The features of a text column as a vector; null texts count as empty."""
     pronouns = _pronouns()
 
-    def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for texts in chunks(batch.column(1)):
-            rows = pa.array(text_features(texts, lexicon, pronouns).ravel())
-            features = pa.FixedSizeListArray.from_arrays(rows, len(FEATURES)).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[texts.first: texts.first + len(texts)], features], names=[keep, "features"])
+    @F.arrow_udf("array<double>")
+    def measure(column: pa.Array) -> pa.Array:
+        rows = [text_features(texts, lexicon, pronouns).ravel() for texts in chunks(column)]
+        values = pa.array(np.concatenate([np.zeros(0), *rows]))
+        return pa.FixedSizeListArray.from_arrays(values, len(FEATURES)).cast(pa.list_(pa.float64()))
 
-    rows = docs.select(F.col(keep).cast("long"), "text")
-    return map_batches(rows, measure, f"{keep} bigint, features array<double>").select(keep, array_to_vector("features").alias("features"))
+    return array_to_vector(measure(text)).alias("features")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Probability that each text of (doc_id, text) is toxic, learned from labels (doc_id, toxic).
+def score_rows(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
+    """Probability that each text of (doc_id, text, ...) is toxic, learned from labels (doc_id, toxic).
 
-    Returns (doc_id, score). Without labels of both kinds in every part there is nothing to learn
+    Returns (row, score), where row holds all columns of docs; repeated rows and rows with a null
+    id are scored like any other. Without labels of both kinds in every part there is nothing to learn
     from: texts then score the labels' toxic share, and 0 if there are no labels.
     """
     spark = docs.sparkSession
     sample = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
     sample = sample.withColumn("order", F.xxhash64("doc_id")).orderBy("order").limit(settings.max_labels)
     path = f"{shared_dir(spark).rstrip('/')}/toxicity-labels-{uuid.uuid4().hex}"
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     part = F.pmod("order", F.lit(6))
     texts.join(F.broadcast(sample), "doc_id").select("toxic", "text", part.alias("part")).write.parquet(path)
@@ -186,17 +187,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     kinds = {(r.fits, r.toxic) for r in known.where("part > 2").select(F.expr("part < 5").alias("fits"), "toxic").distinct().collect()}
     if len(kinds) < 4:
         share = known.agg(F.avg("toxic")).first()[0] or 0.0
-        return texts.select("doc_id", F.lit(float(share)).alias("score"))
+        return rows.select("row", F.lit(float(share)).alias("score"))
     lexicon = learn_lexicon(learning, settings)
     trees = GBTClassifier(
         labelCol="toxic", maxIter=settings.trees, maxDepth=settings.depth, stepSize=0.3, seed=1, maxMemoryInMB=64
-    ).fit(with_features(fitting, lexicon, "toxic"))
+    ).fit(fitting.select("toxic", feature_vector(F.col("text"), lexicon)))
     raw = vector_to_array("probability")[1].alias("raw")
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(
-        trees.transform(with_features(adjusting, lexicon, "toxic")).select("toxic", raw)
+        trees.transform(adjusting.select("toxic", feature_vector(F.col("text"), lexicon))).select("toxic", raw)
     )
-    scored = trees.transform(with_features(texts, lexicon)).select("doc_id", raw)
-    return calibration.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    scored = trees.transform(rows.select("row", feature_vector(F.col("row.text"), lexicon))).select("row", raw)
+    return calibration.transform(scored).select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """(doc_id, score) of every row of (doc_id, text); see ``score_rows``."""
+    scored = score_rows(docs.select("doc_id", "text"), labels, settings)
+    return scored.select(F.col("row.doc_id").cast("long").alias("doc_id"), "score")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The rows, with all their columns, whose toxicity is below the threshold."""
+    return score_rows(docs, labels, settings).where(F.col("score") < settings.threshold).select("row.*")
 
 
 def fold(count: int, column: str = "doc_id") -> Column:

@@ -165,3 +165,36 @@ def test_language_model_prefers_known_order(spark):
     found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 40")).collect()}
     assert (found[50].n_tokens, found[50].n_known, found[51].n_known, found[0].train_tokens) == (1, 1, 1, 40 * 14)
     assert found[0].score > found[0].base_score and found[51].score < 0
+
+
+@pytest.fixture(scope="module")
+def repeated_docs(spark):
+    """Repeated rows, null ids, nulls in every column, and columns named like those of results."""
+    long = words(4, 60)
+    rows = [(1, long), (1, long), (2, words(5, 60)), (None, words(6, 60)), (None, words(7, 60)), (None, long), (None, None), (3, None)]
+    schema = "doc_id long, text string, source string, removed string, key string, row string, score string, features string, kept string"
+    return spark.createDataFrame([(i, t, None, "a", "b", "c", None, "d", "e") for i, t in rows], schema)
+
+
+def test_filters_keep_repeated_rows_null_ids_and_columns(spark, repeated_docs):
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    everything = sorted(map(repr, repeated_docs.collect()))
+    clean = toxicity.drop_toxic(repeated_docs, labels)
+    assert clean.columns == repeated_docs.columns and sorted(map(repr, clean.collect())) == everything
+    good = quality.filter_documents(repeated_docs)
+    assert good.columns == repeated_docs.columns
+    assert sorted(map(repr, good.collect())) == sorted(map(repr, repeated_docs.where("text is not null").collect()))
+    left = near_duplicates.drop_near_duplicates(repeated_docs)
+    assert left.columns == repeated_docs.columns
+    texts_left = [r.text for r in left.collect()]
+    assert len(texts_left) == 6 and len(set(texts_left)) == 5  # both documents without a text stay
+
+
+def test_repeated_rows_get_equal_results(spark, repeated_docs):
+    line = "This line stands in all of the documents here"
+    rows = [(i // 2, f"{line}\n{words(i // 2, 30 + 12 * (i // 2), 10**6)}", "h") for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = quality.filter_documents(docs, quality.Limits(max_documents=5, min_lengths=3)).collect()
+    assert len(cleaned) == 24 and not any(line in r.text for r in cleaned)
+    scored = language_model.score_texts(repeated_docs, repeated_docs).where("doc_id = 1").collect()
+    assert len(scored) == 2 and scored[0] == scored[1] and scored[0].n_known == 61
