@@ -568,7 +568,7 @@ def repository_scan_retention(extracts: Extracts) -> DataFrame:
 
     A repository belongs to the month of its first scan.
     """
-    months = extracts["scan_history"].where("started_on is not null").select(
+    months = extracts["scan_history"].where("started_on is not null and repository_id is not null").select(
         "repository_id", F.trunc("started_on", "month").alias("month")
     ).distinct()
     cohorts = months.groupBy("repository_id").agg(F.min("month").alias("cohort"))
@@ -583,12 +583,12 @@ def repository_scan_retention(extracts: Extracts) -> DataFrame:
 
 REPOSITORY_SCAN_RETENTION_SQL = """
 WITH m AS (SELECT DISTINCT repository_id, date_trunc('month', timezone('UTC', started_on)) AS month
-           FROM scan_history WHERE started_on IS NOT NULL),
+           FROM scan_history WHERE started_on IS NOT NULL AND repository_id IS NOT NULL),
 c AS (SELECT repository_id, min(month) AS cohort FROM m GROUP BY 1),
 n AS (SELECT cohort, count(*) AS repositories FROM c GROUP BY 1)
 SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
        repositories, count(*) AS active, count(*) / repositories AS active_share
-FROM m JOIN c USING (repository_id) JOIN n USING (cohort) GROUP BY ALL
+FROM m JOIN c USING (repository_id) JOIN n USING (cohort) GROUP BY 1, 2, 3
 """
 
 

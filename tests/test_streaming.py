@@ -10,6 +10,7 @@ from scanmart.config import use_utc
 from scanmart.operators.ownership import ownership
 from scanmart.plans import tenants
 from scanmart.plans.reports import stuck_scans
+from scanmart.sinks import SnapshotStore
 from scanmart.sources import Extracts
 from scanmart.streaming import jobs
 from tests.tables import write_extracts
@@ -123,7 +124,7 @@ def test_keyed_sink_compacts_between_batches(spark, odd):
         rows.where(F.col("id") % 3 == part).coalesce(1).write.mode("append").parquet(path)
     paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
     got = jobs.stream_latest_usage(spark, folder, paths, files_per_batch=1, compact_every=2)
-    manifest = spark.read.json(os.path.join(paths.sink, "_manifest"))
+    manifest = SnapshotStore(spark, paths.sink).manifest()
     assert manifest.where("table = 'latest_usage'").count() == 1
     assert manifest.where("table = 'latest_usage.delta'").count() == 3
     _same(got, tenants.latest_usage_per_repository(Extracts(spark, odd)))
