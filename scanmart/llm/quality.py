@@ -1,11 +1,11 @@
 """Quality rules: word statistics of each text, and lines that many documents of a host share.
 
 Lines are normalised (case and white space) and hashed, and the documents of each host that hold
-a line are counted. A line above the limits is removed: it stands in more than ``max_documents``
-documents of its host, and these are of many different lengths. Copies of one text share its
-length, so their lines stay, whatever the number of copies; boilerplate turns up in texts of
-every length. Lines with more symbols than ``max_symbols`` per word (tables, markup) are removed
-as well. A document that keeps less than ``min_kept`` of its words is depleted and rejected.
+a line are counted. A line in more than ``max_documents`` of them is removed. Documents count once
+if they are equal but for that line, so the lines of a text stay, whatever the number of its copies;
+boilerplate stands beside other content each time. Lines with more symbols than ``max_symbols`` per
+word (tables, markup) are removed as well. A document that keeps less than ``min_kept`` of its words
+is depleted and rejected.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ class Limits(NamedTuple):
     """Limits of the line rules; see the module's description."""
 
     max_documents: int = 20
-    min_lengths: int = 8
     max_symbols: float = 0.5
     min_kept: float = 0.25
 
@@ -107,6 +106,7 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
     """Statistics of each text, and the hashes and word counts of its distinct lines.
 
     symbol_words counts the words in lines above the symbol limit; those lines aren't listed.
+    content combines the hashes of all distinct lines by exclusive or, so that one can be taken out.
     """
 
     def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -123,6 +123,9 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
             new = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]))[: len(text)])
             own = np.searchsorted(text[new], np.arange(count + 1)).astype(np.int32)
             sizes = np.add.reduceat(sizes, new) if len(new) else sizes
+            distinct = _first_seen(mix(lines.hashes + lines.text.astype(np.uint64) * _STEP))
+            content = np.zeros(count, dtype=np.uint64)
+            np.bitwise_xor.at(content, lines.text[distinct], lines.hashes[distinct])
             rows = slice(texts.first, texts.first + count)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[rows], batch.column(1)[rows], pa.array(words.per_text),
@@ -130,15 +133,15 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
                 pa.array(repeats), pa.array(repeated_words(words)),
                 pa.array(np.bincount(lines.text[marked], lines.words[marked], count).astype(np.int64)),
                 pa.ListArray.from_arrays(own, pa.array(hashes[new].view(np.int64))),
-                pa.ListArray.from_arrays(own, pa.array(sizes)),
+                pa.ListArray.from_arrays(own, pa.array(sizes)), pa.array(content.view(np.int64)),
             ], names=["key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      "symbol_words", "lines", "line_words"])
+                      "symbol_words", "lines", "line_words", "content"])
 
     rows = docs.select(row_key().alias("key"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text")
     return map_batches(
         rows, measure,
         "key struct<doc_id: bigint, content: bigint>, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-        "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>",
+        "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>, content bigint",
     )
 
 
@@ -148,28 +151,26 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     base_failed: fewer than 20 words, or over 30 % of them in repeated windows. kept: neither
     that nor depleted. removed: hashes of the document's lines that are above the limits. key: the
     row's key. A null text has no words and fails; a null source is a host of its own. Repeated
-    rows each get their verdict, and count as documents of their own.
+    rows each get their verdict.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/line-statistics-{uuid.uuid4().hex}"
     text_statistics(docs, limits).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     stats = spark.read.parquet(path)
-    # One bit for each class of text lengths; neighbouring classes differ by a quarter.
-    lengths = F.expr("shiftleft(1L, cast(least(62, floor(log(1.25, greatest(n_words, 1)))) as int))")
     lines = stats.select(
-        "row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
-    ).select("row", "host", F.col("line.lines").alias("hash"), F.col("line.line_words").alias("words"), "n_words")
+        "row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
+    ).select("row", "host", F.col("line.lines").alias("hash"), F.col("line.line_words").alias("words"), "content")
+    others = F.col("content").bitwiseXOR(F.col("hash")).alias("others")
     common = (
-        lines.groupBy("host", "hash").agg(F.count("*").alias("documents"), F.bit_or(lengths).alias("lengths"))
-        .where((F.col("documents") > limits.max_documents) & (F.bit_count("lengths") >= limits.min_lengths))
-        .select("host", "hash")
+        lines.select("host", "hash", others).distinct().groupBy("host", "hash").agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > limits.max_documents).select("host", "hash")
     )
     removed = lines.join(common, ["host", "hash"]).groupBy("row").agg(
         F.sum("words").alias("common_words"), F.collect_list("hash").alias("removed")
     )
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.col("symbol_words") - F.coalesce("common_words", F.lit(0))
-    return stats.drop("lines", "line_words", "host").join(removed, "row", "left").select(
+    return stats.drop("lines", "line_words", "host", "content").join(removed, "row", "left").select(
         "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), "removed", "key",
     )

@@ -91,7 +91,7 @@ def test_large_group_is_dealt_over_blocks(spark, monkeypatch):
 
 
 def test_quality_rules(spark):
-    limits = quality.Limits(max_documents=5, min_lengths=3)
+    limits = quality.Limits(max_documents=5)
     line = "All rights are reserved by the host of this page"
     rows = [(i, f"{line}\n{words(i, 30 + 12 * i, 10**6)}", "h") for i in range(12)]
     rows += [(20, f"{line}\n" * 3, "h"), (21, None, None), (22, words(9, 40) + " " + words(9, 40), None)]
@@ -104,6 +104,14 @@ def test_quality_rules(spark):
     assert kept[3] == rows[3][1].split("\n")[1] and kept[31] == rows[-1][1]
 
 
+def test_shared_lines_are_removed_from_texts_of_equal_length(spark):
+    line = "All rights are reserved by the host of this page"
+    rows = [(i, f"{line}\n{words(i, 100, 10**6)}", "h") for i in range(30)]
+    rows += [(100 + i, f"{words(99, 40)}\n{words(98, 40)}", "h") for i in range(30)]
+    cleaned = {r.doc_id: r.text for r in quality.filter_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert cleaned == {i: text.removeprefix(f"{line}\n") for i, text, _ in rows}
+
+
 def test_toxicity_learns_words(spark):
     rnd = random.Random(2)
     rows = [(i, words(i, 60, 3000) + (f" you {rnd.choice(['blorp', 'snark', 'grunk'])}!" * 3 if i % 4 == 0 else ""), i % 4 == 0) for i in range(800)]
@@ -194,7 +202,7 @@ def test_repeated_rows_get_equal_results(spark, repeated_docs):
     line = "This line stands in all of the documents here"
     rows = [(i // 2, f"{line}\n{words(i // 2, 30 + 12 * (i // 2), 10**6)}", "h") for i in range(24)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    cleaned = quality.filter_documents(docs, quality.Limits(max_documents=5, min_lengths=3)).collect()
+    cleaned = quality.filter_documents(docs, quality.Limits(max_documents=5)).collect()
     assert len(cleaned) == 24 and not any(line in r.text for r in cleaned)
     scored = language_model.score_texts(repeated_docs, repeated_docs).where("doc_id = 1").collect()
     assert len(scored) == 2 and scored[0] == scored[1] and scored[0].n_known == 61
