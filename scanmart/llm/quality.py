@@ -105,7 +105,8 @@ def row_key() -> Column:
 def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
     """Statistics of each text, and the hashes and word counts of its distinct lines.
 
-    symbol_words counts the words in lines above the symbol limit; those lines aren't listed.
+    symbol_words counts the words in lines above the symbol limit; symbol_lines has their hashes, and
+    lines those of all others.
     content combines the hashes of all distinct lines by exclusive or, so that one can be taken out.
     """
 
@@ -124,6 +125,8 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
             own = np.searchsorted(text[new], np.arange(count + 1)).astype(np.int32)
             sizes = np.add.reduceat(sizes, new) if len(new) else sizes
             distinct = _first_seen(mix(lines.hashes + lines.text.astype(np.uint64) * _STEP))
+            symbolic = distinct & marked
+            symbol_cuts = np.searchsorted(lines.text[symbolic], np.arange(count + 1)).astype(np.int32)
             content = np.zeros(count, dtype=np.uint64)
             np.bitwise_xor.at(content, lines.text[distinct], lines.hashes[distinct])
             rows = slice(texts.first, texts.first + count)
@@ -134,14 +137,15 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
                 pa.array(np.bincount(lines.text[marked], lines.words[marked], count).astype(np.int64)),
                 pa.ListArray.from_arrays(own, pa.array(hashes[new].view(np.int64))),
                 pa.ListArray.from_arrays(own, pa.array(sizes)), pa.array(content.view(np.int64)),
+                pa.ListArray.from_arrays(symbol_cuts, pa.array(lines.hashes[symbolic].view(np.int64))),
             ], names=["key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      "symbol_words", "lines", "line_words", "content"])
+                      "symbol_words", "lines", "line_words", "content", "symbol_lines"])
 
     rows = docs.select(row_key().alias("key"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text")
     return map_batches(
         rows, measure,
         "key struct<doc_id: bigint, content: bigint>, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-        "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>, content bigint",
+        "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>, content bigint, symbol_lines array<bigint>",
     )
 
 
@@ -166,13 +170,14 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         .where(F.col("documents") > limits.max_documents).select("host", "hash")
     )
     removed = lines.join(common, ["host", "hash"]).groupBy("row").agg(
-        F.sum("words").alias("common_words"), F.collect_list("hash").alias("removed")
+        F.sum("words").alias("common_words"), F.collect_list("hash").alias("common_lines")
     )
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    gone = F.concat("symbol_lines", F.coalesce("common_lines", F.array().cast("array<bigint>")))
     left = F.col("n_words") - F.col("symbol_words") - F.coalesce("common_words", F.lit(0))
     return stats.drop("lines", "line_words", "host", "content").join(removed, "row", "left").select(
         "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
-        (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), "removed", "key",
+        (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), gone.alias("removed"), "key",
     )
 
 

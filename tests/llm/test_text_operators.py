@@ -112,6 +112,12 @@ def test_shared_lines_are_removed_from_texts_of_equal_length(spark):
     assert cleaned == {i: text.removeprefix(f"{line}\n") for i, text, _ in rows}
 
 
+def test_lines_of_symbols_are_removed(spark):
+    rows = [(i, f"Home|News|Sport|Contact\n{words(i, 60)}\n| a | b |", "h") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.filter_documents(docs).collect()} == {i: words(i, 60) + "\n" for i in range(3)}
+
+
 def test_toxicity_learns_words(spark):
     rnd = random.Random(2)
     rows = [(i, words(i, 60, 3000) + (f" you {rnd.choice(['blorp', 'snark', 'grunk'])}!" * 3 if i % 4 == 0 else ""), i % 4 == 0) for i in range(800)]
