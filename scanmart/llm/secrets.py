@@ -4,7 +4,9 @@ Patterns alone find assignments to password-like names, access-key ids and long
 strings. For encoded secrets a pattern is not enough, so base64 and hexadecimal candidates are
 decoded and their structure is parsed before they are reported: signed tokens must have a JSON
 header that names an algorithm, key files must be nested DER elements whose lengths add up, and
-key blocks must carry such a body between their marker lines.
+key blocks must carry such a body between their marker lines, be it in several lines or with line
+breaks written as backslash and n. The body of an encrypted block can't be parsed; it must be whole
+cipher blocks under a header that names the cipher.
 
 Spans count code points, with the end exclusive. A null text counts as empty.
 """
@@ -33,7 +35,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Label, header lines and body of a key block.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:\s|\\+[nr])*+"
+    r"((?:[ \t]*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+(?:[\r\n]|\\+[nr])++)*+)"
+    r"((?:[A-Za-z0-9+/=\s]|\\+[nr/])++)-----END \1-----"
+)
+LINE_BREAK = re.compile(r"\s|\\+[nr]|\\+(?=/)")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}|(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}")
 # Texts without any of these hold no span of any kind.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|eyJ|PRIVATE KEY|[A-Za-z0-9+/]{40}|[0-9A-Fa-f]{64}"
@@ -83,6 +91,14 @@ def is_private_key(data: bytes) -> bool:
     return whole_numbers or wrapped or inner[1][0] == 4
 
 
+def is_key_block(headers: str, body: str) -> bool:
+    """Whether the body of a key block is a private key, plain or encrypted."""
+    data = _unbase64(LINE_BREAK.sub("", body))
+    if "DEK-Info:" in headers:
+        return len(data) >= 16 and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token is a JSON header with an algorithm."""
     header, payload = text.split(".")[:2]
@@ -100,10 +116,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), "signed_token", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [
-        (m.start(), "key_block", m.end()) for m in KEY_BLOCK.finditer(text)
-        if is_private_key(_unbase64("".join(m[2].split())))
-    ]
+    found += [(m.start(), "key_block", m.end()) for m in KEY_BLOCK.finditer(text) if is_key_block(m[2], m[3])]
     for m in ENCODED.finditer(text):
         decoded = [_unbase64(m[0].rstrip("="))]
         if len(m[0]) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", m[0]):

@@ -140,6 +140,20 @@ def test_secrets():
     assert "abcdef1" not in secrets.redact(text) and secrets.redact("clean") == "clean"
 
 
+def test_key_blocks_with_escaped_breaks_and_headers():
+    # The keys are made up for the test.
+    numbers = b"\x02\x01\x00" + b"\x02\x40" + bytes(range(1, 65)) + b"\x02\x01\x03" * 7
+    key = base64.b64encode(b"\x30" + bytes([len(numbers)]) + numbers).decode()
+    lines = [key[i: i + 64] for i in range(0, len(key), 64)]
+    block = lambda *inner: ["-----BEGIN RSA PRIVATE KEY-----", *inner, "-----END RSA PRIVATE KEY-----"]
+    sealed = base64.b64encode(bytes(range(48))).decode()
+    headers = "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", ""
+    for parts in (block(*lines), block(*headers, sealed), block("Comment: mine", "", *lines)):
+        for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n"):
+            assert secrets.redact(f'"key": "{end.join(parts)}{end}"') == f'"key": "[key_block]{end}"'
+    assert secrets.find_secrets("\n".join(block("no key at all"))) == []
+
+
 def test_fingerprints_are_order_free_sums():
     a, b, ab, ba, near, other = fingerprints.fingerprints(pa.array(
         [words(1, 50), words(2, 50), words(1, 50) + "\n" + words(2, 50), words(2, 50) + "\n" + words(1, 50), words(1, 45) + " x", words(3, 50, 10**6)]
