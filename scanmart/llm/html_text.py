@@ -29,6 +29,8 @@ BLOCKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg iframe object canvas audio video math".split())
+# Elements that can stand in head; any other, or text, ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 NOISE = frozenset("nav footer aside form menu button select textarea dialog".split()) | HIDDEN
 CONTENT = frozenset(("article", "main"))
 # Elements that a new element of the same kind ends.
@@ -71,6 +73,8 @@ class LineReader(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self.end_line()
             if tag in ENDS_ITSELF or tag in BLOCKS and self.stack and self._open_paragraph():
@@ -97,6 +101,8 @@ class LineReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not (self.stack and self.stack[-1][3]):
             self.text.append(data)
 
@@ -111,6 +117,11 @@ class LineReader(HTMLParser):
             for name, value in attrs
         )
 
+    def _end_head(self) -> None:
+        """End a head that the page leaves open."""
+        if self.stack and self.stack[-1][0] == "head":
+            self._close("head")
+
     def _open_paragraph(self) -> bool:
         for tag, *_ in reversed(self.stack):
             if tag == "p":

@@ -35,7 +35,13 @@ _ARROW = pa.schema([
     for name in _FIELDS
 ])
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
+# The head without its hidden elements. It ends with </head>, or before anything that can't stand in it.
+_ATTRIBUTES = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
+_HEAD = re.compile(
+    rf"<head\b{_ATTRIBUTES}(?>\s+|<title\b.*?</title\s*>|<(?:base|basefont|bgsound|link|meta)\b{_ATTRIBUTES}|<[!?][^>]*>|"
+    r"</(?!(?:head|body|html|br)\b)[a-z][^>]*>)*+(?:</head\s*>)?", re.DOTALL | re.IGNORECASE
+)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|title|body|html)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
 _LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
@@ -93,7 +99,7 @@ def page_source(response: Response) -> str:
 
 def plain_text(source: str) -> str:
     """All visible text of a page, one line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", source).replace("\n", " "))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HEAD.sub(" ", _HIDDEN.sub(" ", source)).replace("\n", " "))))
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 

@@ -176,6 +176,14 @@ def test_main_text():
     assert [html_text.main_text(t) for t in ("", "<nav>only</nav>", "plain")] == ["", "", "plain"]
 
 
+@pytest.mark.parametrize("start", ["</head><body>", "<body>", "<p>", ""])
+def test_head_may_be_left_open(start):
+    head = "<html><head><meta content='a > b'><title>A <b> tag</title><script>w('<div>')</script><link href=x>\n"
+    page = f"{head}{start}The text of the page<p>and more"
+    assert html_text.main_text(page) == "The text of the page\n\nand more"
+    assert warc.plain_text(page) == "The text of the page\nand more"
+
+
 def test_derived_records_refer_to_the_response():
     body = "<html><title>T</title><p>Café <a href='/x'>link</a></p>".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n" + body
