@@ -5,7 +5,9 @@ line, with the number of tags in it. The text-to-tag ratio of the lines is smoot
 and split into two clusters; lines of the denser one mark the content region. The region is the
 innermost element that holds most of the marked text. All its lines are the result, short ones
 included, except those in elements for navigation, headers, footers, adverts, notices, forms and
-reader comments.
+reader comments. Such elements are told by their tag, or by a class, id or role. Names also stand on
+elements around the whole content ("has-sidebar"), so they count only once it is known where most
+text is.
 """
 
 from __future__ import annotations
@@ -41,16 +43,21 @@ NOISE_NAMES = re.compile(
     re.IGNORECASE,
 )
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
+LEAST = 0.1  # share of the text that lines under the same noise names must hold to be the content
 MOST = 0.6  # share of the marked text that the content region must hold
 
 
 class Line(NamedTuple):
-    """Text of one block with its tags and the elements around it (by number, outermost first)."""
+    """Text of one block with its tags and the elements around it (by number, outermost first).
+
+    noise: one of them is noise by its tag. named: their classes, ids and roles that suggest noise.
+    """
 
     text: str
     tags: int
     around: tuple[int, ...]
     noise: bool
+    named: tuple[str, ...]
 
 
 class LineReader(HTMLParser):
@@ -59,7 +66,7 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack: list[tuple[str, int, bool, bool]] = []  # tag, number, noise, hidden
+        self.stack: list[tuple[str, int, bool, bool, tuple[str, ...]]] = []  # tag, number, noise, hidden, named
         self.path: tuple[int, ...] = ()
         self.names: dict[int, str] = {}
         self.text: list[str] = []
@@ -68,7 +75,8 @@ class LineReader(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.path, bool(self.stack) and self.stack[-1][2]))
+            noise, _, named = self.stack[-1][2:] if self.stack else (False, False, ())
+            self.lines.append(Line(text, self.tags, self.path, noise, named))
             self.tags = 0
         self.text = []
 
@@ -84,12 +92,13 @@ class LineReader(HTMLParser):
         self.tags += 1
         if tag in EMPTY:
             return
-        above = self.stack[-1] if self.stack else ("", 0, False, False)
+        above = self.stack[-1] if self.stack else ("", 0, False, False, ())
         inside = any(self.names[n] in CONTENT for n in self.path)
-        noise = above[2] or tag in NOISE or tag == "header" and not inside or tag not in ("html", "body") and self._named_noise(attrs)
+        noise = above[2] or tag in NOISE or tag == "header" and not inside
+        named = above[4] if tag in CONTENT or tag in ("html", "body") else above[4] + self._noise_names(attrs)
         number = len(self.names)
         self.names[number] = tag
-        self.stack.append((tag, number, noise, above[3] or tag in HIDDEN))
+        self.stack.append((tag, number, noise, above[3] or tag in HIDDEN, named))
         if tag in BLOCKS:
             self.path += (number,)
 
@@ -111,11 +120,14 @@ class LineReader(HTMLParser):
         self.end_line()
 
     @staticmethod
-    def _named_noise(attrs) -> bool:
-        return any(
-            value and (name in ("class", "id") and NOISE_NAMES.search(value) or name == "role" and value.lower() in NOISE_ROLES)
-            for name, value in attrs
-        )
+    def _noise_names(attrs) -> tuple[str, ...]:
+        names = []
+        for name, value in attrs:
+            if value and name in ("class", "id") and NOISE_NAMES.search(value):
+                names += [part for part in value.split() if NOISE_NAMES.search(part)]
+            elif value and name == "role" and value.lower() in NOISE_ROLES:
+                names.append(value.lower())
+        return tuple(names)
 
     def _end_head(self) -> None:
         """End a head that the page leaves open."""
@@ -168,10 +180,25 @@ def dense_lines(lines: list[Line]) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def content_lines(reader: LineReader) -> list[Line]:
+    """Lines outside noise. Names around the content itself don't make it noise."""
+    lines = [line for line in reader.lines if not line.noise]
+    if not any(line.named for line in lines):
+        return lines
+    counted = [any(reader.names[n] in CONTENT for n in line.around) for line in lines]
+    sizes: dict[tuple[str, ...], int] = {}
+    for line, counts in zip(lines, counted if any(counted) else dense_lines(lines)):
+        if counts:
+            sizes[line.named] = sizes.get(line.named, 0) + len(line.text)
+    large = [named for named, size in sizes.items() if size >= LEAST * sum(sizes.values())]
+    content = min(large or sizes, key=lambda named: (len(named), -sizes[named]))
+    return [line for line in lines if set(line.named) <= set(content)]
+
+
 def main_text(html: str) -> str:
     """Lines of the content region, joined by blank lines; '' if there are none."""
     reader = read_lines(html)
-    lines = [line for line in reader.lines if not line.noise]
+    lines = content_lines(reader)
     if not lines:
         return ""
     marked = dense_lines(lines)

@@ -176,6 +176,18 @@ def test_main_text():
     assert [html_text.main_text(t) for t in ("", "<nav>only</nav>", "plain")] == ["", "", "plain"]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar><p>{}</div></div>",
+    "<article class='post comments-open'>{}</article><section class=comments><article>{}</article></section>",
+    "<div id=search-page><div>{}</div><div class=related><p>{}</div></div>",
+    "<div>{}</div><div class=comments><p>{}</div>",
+])
+def test_names_around_the_content_are_no_noise(page):
+    text = [words(i, 40) for i in range(3)]
+    noise = "<p>".join(words(i, 30) for i in range(5, 9))
+    assert html_text.main_text(page.format("<p>" + "<p>".join(text), noise)) == "\n\n".join(text)
+
+
 @pytest.mark.parametrize("start", ["</head><body>", "<body>", "<p>", ""])
 def test_head_may_be_left_open(start):
     head = "<html><head><meta content='a > b'><title>A <b> tag</title><script>w('<div>')</script><link href=x>\n"
