@@ -3,8 +3,9 @@
 The page is read as a stream of parser events. Each run of text between block elements is one
 line, with the number of tags in it. The text-to-tag ratio of the lines is smoothed by a Gaussian
 and split into two clusters; lines of the denser one mark the content region. The region is the
-innermost element that holds most of the marked text. All its lines are the result, short ones
-included, except those in elements for navigation, headers, footers, adverts, notices, forms and
+innermost article or main element that holds most of the marked text, or else the innermost section
+of the page that holds nearly all of it and of other long lines, with the headings above. All its lines are the result, short
+ones included, except those in elements for navigation, headers, footers, adverts, notices, forms and
 reader comments. Such elements are told by their tag, or by a class, id or role. Names also stand on
 elements around the whole content ("has-sidebar"), so they count only once it is known where most
 text is.
@@ -35,6 +36,8 @@ HIDDEN = frozenset("head script style noscript template svg iframe object canvas
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 NOISE = frozenset("nav footer aside form menu button select textarea dialog".split()) | HIDDEN
 CONTENT = frozenset(("article", "main"))
+SECTIONS = frozenset("html body div section center".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that a new element of the same kind ends.
 ENDS_ITSELF = frozenset("p li dt dd option tr td th".split())
 NOISE_NAMES = re.compile(
@@ -44,7 +47,9 @@ NOISE_NAMES = re.compile(
 )
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
 LEAST = 0.1  # share of the text that lines under the same noise names must hold to be the content
-MOST = 0.6  # share of the marked text that the content region must hold
+MOST = 0.6  # share of the marked text that an article or main element must hold to be the content region
+NEARLY_ALL = 0.95  # the same for any other section, of the marked text and all long lines
+LONG = 0.25  # length of a long line, as a share of the mean marked line
 
 
 class Line(NamedTuple):
@@ -195,6 +200,18 @@ def content_lines(reader: LineReader) -> list[Line]:
     return [line for line in lines if set(line.named) <= set(content)]
 
 
+def holders(lines: list[Line], counted: np.ndarray, share: float) -> list[int]:
+    """Elements that hold at least a share of the text of the counted lines."""
+    held: dict[int, int] = {}
+    total = 0
+    for line, counts in zip(lines, counted):
+        if counts:
+            total += len(line.text)
+            for number in line.around:
+                held[number] = held.get(number, 0) + len(line.text)
+    return [number for number, size in held.items() if size >= share * total]
+
+
 def main_text(html: str) -> str:
     """Lines of the content region, joined by blank lines; '' if there are none."""
     reader = read_lines(html)
@@ -202,16 +219,20 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     marked = dense_lines(lines)
-    held: dict[int, int] = {}
-    for line, dense in zip(lines, marked):
-        for number in line.around if dense else ():
-            held[number] = held.get(number, 0) + len(line.text)
-    total = sum(len(line.text) for line, dense in zip(lines, marked) if dense)
-    regions = [n for n, size in held.items() if size >= MOST * total and reader.names[n] not in ENDS_ITSELF]
-    content = [n for n in regions if reader.names[n] in CONTENT]
-    region = max(content or regions, default=None)
-    inside = [line.text for line in lines if region is None or region in line.around]
-    return "\n\n".join(inside)
+    sizes = np.array([len(line.text) for line in lines])
+    long = sizes >= LONG * sizes[marked].mean()
+    content = [n for n in holders(lines, marked, MOST) if reader.names[n] in CONTENT]
+    sections = [n for n in holders(lines, marked | long, NEARLY_ALL) if reader.names[n] in SECTIONS]
+    region = max(content or sections, default=None)
+    if region is None:
+        return "\n\n".join(line.text for line in lines)
+    first = next(i for i, line in enumerate(lines) if region in line.around)
+    above = lines[first].around[: lines[first].around.index(region)]
+    headings = [
+        line.text for line in lines[:first]
+        if not content and line.around and reader.names[line.around[-1]] in HEADINGS and line.around[:-1] == above[: len(line.around) - 1]
+    ]
+    return "\n\n".join(headings + [line.text for line in lines[first:] if region in line.around])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -188,6 +188,17 @@ def test_names_around_the_content_are_no_noise(page):
     assert html_text.main_text(page.format("<p>" + "<p>".join(text), noise)) == "\n\n".join(text)
 
 
+@pytest.mark.parametrize("page", [
+    "<div id=content><h1>{}</h1><div><p>{}</div><div><p>{}<p>{}</div></div>",
+    "<div id=content><h1>{}</h1><div><p>{}<p>{}<p>{}</div></div>",
+    "<div><h1>{}</h1><p>{}<blockquote><p>{}<p>{}</blockquote></div>",
+])
+def test_all_of_an_article_without_its_own_element(page):
+    text = ["Head", words(1, 60), words(2, 70), words(3, 70)]
+    menu = "<div><a>One</a><a>Two</a></div>" * 5
+    assert html_text.main_text(f"<body><nav>{menu}</nav>{page.format(*text)}<footer>{menu}</footer>") == "\n\n".join(text)
+
+
 @pytest.mark.parametrize("start", ["</head><body>", "<body>", "<p>", ""])
 def test_head_may_be_left_open(start):
     head = "<html><head><meta content='a > b'><title>A <b> tag</title><script>w('<div>')</script><link href=x>\n"
