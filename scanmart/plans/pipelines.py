@@ -68,6 +68,7 @@ def refresh_mart(
             return table, "ok", rows
         except Exception as err:
             log.error("load of %s failed: %s", table, err)
+            store.publish([(table, run_id, None, None)], cfg.as_of_text, kind="failed")
             return table, "failed", None
 
     # Tables are independent: their jobs are submitted concurrently so that small tables

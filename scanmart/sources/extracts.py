@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,13 +74,22 @@ RAW_SCHEMAS: dict[str, str] = {
 # Tables that feed the mart and its reports.
 RAW_TABLES = tuple(t for t in RAW_SCHEMAS if t not in ("billing_accounts", "queue_snapshots"))
 
-# Nested lists, the flat tables that hold the same entries, and their column with the owner's id.
+# Nested lists, and the flat relations of the operational database that hold the same entries, with the
+# column that names the owner and the owner's column it refers to.
 FLAT_TABLES = {
-    ("tenants", "licenses"): ("tenant_licenses", "tenant_id"),
-    ("organizations", "members"): ("organization_members", "organization_id"),
-    ("users", "integrations"): ("user_integrations", "user_id"),
-    ("repositories", "languages"): ("repository_languages", "repository_id"),
+    ("tenants", "licenses"): ("license_info", "tenant_uid", "uid"),
+    ("organizations", "members"): ("organization_user", "organization_id", "id"),
+    ("users", "integrations"): ("user_integration", "user_id", "id"),
+    ("repositories", "languages"): ("repository_language", "repository_id", "id"),
 }
+CODE_KINDS = ("package", "role", "language")  # lookup relations (id, name) of their own when flat
+
+
+# Tables without codes that the mart is loaded from.
+MART_SOURCES = (
+    "tenants", "organizations", "users", "repositories", "metering", "scan_history", "review_requests", "pr_queue",
+    "usage_snapshots", "event_log",
+)
 
 
 def raw_schema(name: str) -> StructType:
@@ -93,7 +102,8 @@ class Extracts:
     ``Extracts(spark, folder)`` reads ``folder/<table>.parquet``. ``Extracts.from_jdbc``
     reads the same tables from a relational database with partitioned, parallel reads.
     Each table is read with its declared schema so that every job sees stable types.
-    With ``flat``, lists are not nested: the reader also gives the tables in FLAT_TABLES.
+    With ``flat``, lists are not nested, as in the operational database: there are relations for
+    their entries (FLAT_TABLES) and one per kind of code (CODE_KINDS), and no table has a list.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, reader=None, flat: bool = False):
@@ -110,7 +120,10 @@ class Extracts:
         if name not in RAW_SCHEMAS:
             raise KeyError(f"unknown raw table {name!r}")
         if name not in self._cache:
-            if self._reader is not None:
+            if self.flat and name == "codes":
+                kinds = [self._reader(k).select(F.lit(k).alias("kind"), F.col("id").cast("long"), "name") for k in CODE_KINDS]
+                df = kinds[0].unionByName(kinds[1]).unionByName(kinds[2])
+            elif self._reader is not None:
                 df = self._reader(name)
             else:
                 df = self.spark.read.schema(raw_schema(name)).parquet(self.path(name))
@@ -119,16 +132,41 @@ class Extracts:
 
     def entries(self, name: str, column: str) -> DataFrame:
         """Entries of a nested list, one per row, with the id of the row that holds them."""
-        table, owner = FLAT_TABLES[name, column]
+        relation, owner, refers_to = FLAT_TABLES[name, column]
+        owner_id = {"tenant_uid": "tenant_id"}.get(owner, owner)
+        if self.flat and refers_to == "id":
+            return self._reader(relation)
         if self.flat:
-            return self._reader(table)
-        rows = self[name].select(F.col("id").alias(owner), F.explode(column).alias("entry"))
+            owners = self[name].select(F.col("id").alias(owner_id), F.col(refers_to).alias(owner))
+            return self._reader(relation).join(owners, owner).drop(owner)
+        return self._exploded(name, column, F.col("id").alias(owner_id))
+
+    def _exploded(self, name: str, column: str, owner: Column) -> DataFrame:
+        rows = self[name].select(owner, F.explode(column).alias("entry"))
         own = [f.name for f in rows.schema["entry"].dataType.fields]
-        return rows.select(owner, *(F.col(f"entry.{c}").alias(c) for c in own))
+        return rows.select(rows.columns[0], *(F.col(f"entry.{c}").alias(c) for c in own))
+
+    def flat_relations(self) -> dict[str, DataFrame]:
+        """The mart's source tables without nested lists, by name, as ``flat`` extracts read them.
+
+        Null and empty lists give no rows; repeated entries stay.
+        """
+        lists = {name: column for name, column in FLAT_TABLES}
+        relations = {k: self["codes"].where(F.col("kind") == k).select("id", "name") for k in CODE_KINDS}
+        for (name, column), (relation, owner, refers_to) in FLAT_TABLES.items():
+            relations[relation] = self._exploded(name, column, F.col(refers_to).alias(owner))
+        for name in MART_SOURCES:
+            relations[name] = self[name].drop(lists[name]) if name in lists else self[name]
+        return relations
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    @classmethod
+    def from_relations(cls, spark: SparkSession, folder: str) -> "Extracts":
+        """Extracts read from flat relations, one Parquet table each under ``folder``."""
+        return cls(spark, folder, lambda name: spark.read.parquet(os.path.join(folder, name)), flat=True)
+
     @classmethod
     def from_jdbc(
         cls,
@@ -139,7 +177,7 @@ class Extracts:
         partitioning: dict[str, tuple[str, int, int, int]] | None = None,
         fetchsize: int = 10_000,
     ) -> "Extracts":
-        """Extracts read over JDBC.
+        """Extracts read over JDBC, from the flat relations of the operational database.
 
         table_names maps a raw name to the database's table or subquery.
         partitioning maps a raw name to (column, lower, upper, partitions) so that large

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "codes", "tenants", "organizations", "users", "repositories", "metering", "scan_history",
-    "scan_queue", "review_requests", "pr_queue", "usage_snapshots", "event_log",
+    "scan_queue", "review_requests", "pr_queue", "usage_snapshots", "event_log", "billing_accounts",
 )
 
 
