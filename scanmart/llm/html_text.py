@@ -8,12 +8,14 @@ of the page that holds nearly all of it and of other long lines, with the headin
 ones included, except those in elements for navigation, headers, footers, adverts, notices, forms and
 reader comments. Such elements are told by their tag, or by a class, id or role. Names also stand on
 elements around the whole content ("has-sidebar"), so they count only once it is known where most
-text is.
+text is. Inside an article, ids often repeat a heading ("related-work", "search"). There only names that
+always mean something else count ("comments"), and the others on elements that are mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -46,6 +48,13 @@ NOISE_NAMES = re.compile(
     re.IGNORECASE,
 )
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
+# Names that mean noise even inside an article.
+CLEAR_NAMES = re.compile(
+    r"(?:(?:post|article|user|reader)[_-])?comments?(?:[_-](?:area|list|section|wrapper|container|form))?|respond|disqus\w*|"
+    r"ads?|ad[_-](?:slot|unit|box|banner|container|wrapper)|advert\w*|sponsor(?:ed)?|newsletter|subscribe|promo|cookies?|consent|popup|modal",
+    re.IGNORECASE,
+)
+LINKED = 0.5  # share of link text from which an element named like noise is noise inside an article
 LEAST = 0.1  # share of the text that lines under the same noise names must hold to be the content
 MOST = 0.6  # share of the marked text that an article or main element must hold to be the content region
 NEARLY_ALL = 0.95  # the same for any other section, of the marked text and all long lines
@@ -53,36 +62,59 @@ LONG = 0.25  # length of a long line, as a share of the mean marked line
 
 
 class Line(NamedTuple):
-    """Text of one block with its tags and the elements around it (by number, outermost first).
+    """Text of one block with its tags and the number of the innermost block element around it.
 
-    noise: one of them is noise by its tag. named: their classes, ids and roles that suggest noise.
+    links: characters in links. noise: an element around it is noise by its tag. named: the classes, ids
+    and roles around it that suggest noise.
     """
 
     text: str
     tags: int
-    around: tuple[int, ...]
+    links: int
+    block: int
+    noise: bool
+    named: tuple[str, ...]
+
+
+class Element(NamedTuple):
+    """An open element. block: the innermost block element, itself included; content: an article or
+    main element is around it; paragraph: it is in a paragraph, with no other block between."""
+
+    tag: str
+    block: int
     noise: bool
+    hidden: bool
     named: tuple[str, ...]
+    content: bool
+    paragraph: bool
+
+
+PAGE = Element("", 0, False, False, (), False, False)
 
 
 class LineReader(HTMLParser):
-    """Collects the lines of a page; unclosed elements end with the element around them."""
+    """Collects the lines of a page; unclosed elements end with the element around them.
+
+    Block elements are numbered from 1 in page order, so parents come before their children; 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack: list[tuple[str, int, bool, bool, tuple[str, ...]]] = []  # tag, number, noise, hidden, named
-        self.path: tuple[int, ...] = ()
-        self.names: dict[int, str] = {}
+        self.stack: list[Element] = [PAGE]
+        self.opened: Counter[str] = Counter()
+        self.names = [""]
+        self.parents = [0]
+        self.doubtful: set[int] = set()  # elements in articles whose names may suggest noise
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.links = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            noise, _, named = self.stack[-1][2:] if self.stack else (False, False, ())
-            self.lines.append(Line(text, self.tags, self.path, noise, named))
-            self.tags = 0
+            top = self.stack[-1]
+            self.lines.append(Line(text, self.tags, self.links, top.block, top.noise, top.named))
+            self.tags = self.links = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -90,35 +122,47 @@ class LineReader(HTMLParser):
             self._end_head()
         if tag in BLOCKS:
             self.end_line()
-            if tag in ENDS_ITSELF or tag in BLOCKS and self.stack and self._open_paragraph():
-                self._close("p" if tag not in ENDS_ITSELF else tag)
+            if tag in ENDS_ITSELF:
+                self._close(tag)
+            elif self.stack[-1].paragraph:
+                self._close("p")
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
         if tag in EMPTY:
             return
-        above = self.stack[-1] if self.stack else ("", 0, False, False, ())
-        inside = any(self.names[n] in CONTENT for n in self.path)
-        noise = above[2] or tag in NOISE or tag == "header" and not inside
-        named = above[4] if tag in CONTENT or tag in ("html", "body") else above[4] + self._noise_names(attrs)
-        number = len(self.names)
-        self.names[number] = tag
-        self.stack.append((tag, number, noise, above[3] or tag in HIDDEN, named))
+        above, block = self.stack[-1], self.stack[-1].block
         if tag in BLOCKS:
-            self.path += (number,)
+            self.parents.append(block)
+            self.names.append(tag)
+            block = len(self.names) - 1
+        named = self._noise_names(attrs)
+        if tag in CONTENT or tag in HEADINGS or tag in ("html", "body"):
+            named = ()
+        elif above.content or tag == "section":
+            if named:
+                self.doubtful.add(block)
+            named = tuple(name for name in named if CLEAR_NAMES.fullmatch(name))
+        self.opened[tag] += 1
+        self.stack.append(Element(
+            tag, block, above.noise or tag in NOISE or tag == "header" and not above.content, above.hidden or tag in HIDDEN,
+            above.named + named, above.content or tag in CONTENT, tag == "p" or tag not in BLOCKS and above.paragraph,
+        ))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        if tag != "p" or self._open_paragraph():
+        if tag != "p" or self.stack[-1].paragraph:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if not (self.stack and self.stack[-1][3]):
+        if not self.stack[-1].hidden:
             self.text.append(data)
+            if self.opened["a"]:
+                self.links += len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -136,32 +180,38 @@ class LineReader(HTMLParser):
 
     def _end_head(self) -> None:
         """End a head that the page leaves open."""
-        if self.stack and self.stack[-1][0] == "head":
+        if self.stack[-1].tag == "head":
             self._close("head")
 
-    def _open_paragraph(self) -> bool:
-        for tag, *_ in reversed(self.stack):
-            if tag == "p":
-                return True
-            if tag in BLOCKS:
-                return False
-        return False
-
     def _close(self, tag: str) -> None:
         """End the innermost open element of a kind and all within it."""
-        for at in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[at][0]
+        if not self.opened[tag]:
+            return
+        for at in range(len(self.stack) - 1, 0, -1):
+            name = self.stack[at].tag
             if name == tag:
-                for _, number, *_ in self.stack[at:]:
-                    if self.path and self.path[-1] == number:
-                        self.path = self.path[:-1]
-                    elif number in self.path:
-                        self.path = self.path[: self.path.index(number)]
+                self.opened.subtract(element.tag for element in self.stack[at:])
                 del self.stack[at:]
                 return
             if tag in ENDS_ITSELF and name in BLOCKS and name not in ENDS_ITSELF:
                 return
 
+    def held(self, lines: list[Line], sizes: list[int]) -> list[int]:
+        """Sum of the lines' sizes within every block element."""
+        total = [0] * len(self.names)
+        for line, size in zip(lines, sizes):
+            total[line.block] += size
+        for block in range(len(total) - 1, 0, -1):
+            total[self.parents[block]] += total[block]
+        return total
+
+    def within(self, blocks: set[int]) -> list[bool]:
+        """Whether each block element is one of the given ones or inside one."""
+        inside = [0 in blocks]
+        for block in range(1, len(self.names)):
+            inside.append(block in blocks or inside[self.parents[block]])
+        return inside
+
 
 def read_lines(html: str) -> LineReader:
     """Parse a page; its lines include those of navigation and other noise, but no hidden text."""
@@ -188,28 +238,27 @@ def dense_lines(lines: list[Line]) -> np.ndarray:
 def content_lines(reader: LineReader) -> list[Line]:
     """Lines outside noise. Names around the content itself don't make it noise."""
     lines = [line for line in reader.lines if not line.noise]
+    if reader.doubtful:
+        sizes, links = reader.held(lines, [len(line.text) for line in lines]), reader.held(lines, [line.links for line in lines])
+        linked = reader.within({block for block in reader.doubtful if links[block] >= LINKED * sizes[block]})
+        lines = [line for line in lines if not linked[line.block]]
     if not any(line.named for line in lines):
         return lines
-    counted = [any(reader.names[n] in CONTENT for n in line.around) for line in lines]
-    sizes: dict[tuple[str, ...], int] = {}
+    articles = reader.within({block for block, name in enumerate(reader.names) if name in CONTENT})
+    counted = [articles[line.block] for line in lines]
+    named_sizes: dict[tuple[str, ...], int] = {}
     for line, counts in zip(lines, counted if any(counted) else dense_lines(lines)):
         if counts:
-            sizes[line.named] = sizes.get(line.named, 0) + len(line.text)
-    large = [named for named, size in sizes.items() if size >= LEAST * sum(sizes.values())]
-    content = min(large or sizes, key=lambda named: (len(named), -sizes[named]))
-    return [line for line in lines if set(line.named) <= set(content)]
+            named_sizes[line.named] = named_sizes.get(line.named, 0) + len(line.text)
+    large = [named for named, size in named_sizes.items() if size >= LEAST * sum(named_sizes.values())]
+    content = set(min(large or named_sizes, key=lambda named: (len(named), -named_sizes[named])))
+    return [line for line in lines if content.issuperset(line.named)]
 
 
-def holders(lines: list[Line], counted: np.ndarray, share: float) -> list[int]:
-    """Elements that hold at least a share of the text of the counted lines."""
-    held: dict[int, int] = {}
-    total = 0
-    for line, counts in zip(lines, counted):
-        if counts:
-            total += len(line.text)
-            for number in line.around:
-                held[number] = held.get(number, 0) + len(line.text)
-    return [number for number, size in held.items() if size >= share * total]
+def holders(reader: LineReader, lines: list[Line], counted: np.ndarray, share: float, names: frozenset[str]) -> list[int]:
+    """Elements of some names that hold at least a share of the text of the counted lines."""
+    held = reader.held(lines, [len(line.text) if counts else 0 for line, counts in zip(lines, counted)])
+    return [block for block, size in enumerate(held) if size >= share * held[0] and reader.names[block] in names]
 
 
 def main_text(html: str) -> str:
@@ -221,18 +270,19 @@ def main_text(html: str) -> str:
     marked = dense_lines(lines)
     sizes = np.array([len(line.text) for line in lines])
     long = sizes >= LONG * sizes[marked].mean()
-    content = [n for n in holders(lines, marked, MOST) if reader.names[n] in CONTENT]
-    sections = [n for n in holders(lines, marked | long, NEARLY_ALL) if reader.names[n] in SECTIONS]
-    region = max(content or sections, default=None)
-    if region is None:
-        return "\n\n".join(line.text for line in lines)
-    first = next(i for i, line in enumerate(lines) if region in line.around)
-    above = lines[first].around[: lines[first].around.index(region)]
+    content = holders(reader, lines, marked, MOST, CONTENT)
+    region = max(content or holders(reader, lines, marked | long, NEARLY_ALL, SECTIONS), default=0)
+    inside = reader.within({region})
+    above, block = {0}, region
+    while block:
+        block = reader.parents[block]
+        above.add(block)
+    first = next(i for i, line in enumerate(lines) if inside[line.block])
     headings = [
         line.text for line in lines[:first]
-        if not content and line.around and reader.names[line.around[-1]] in HEADINGS and line.around[:-1] == above[: len(line.around) - 1]
+        if not content and reader.names[line.block] in HEADINGS and reader.parents[line.block] in above
     ]
-    return "\n\n".join(headings + [line.text for line in lines[first:] if region in line.around])
+    return "\n\n".join(headings + [line.text for line in lines[first:] if inside[line.block]])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

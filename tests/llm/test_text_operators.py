@@ -4,6 +4,7 @@ made up for the tests."""
 import base64
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -207,6 +208,36 @@ def test_head_may_be_left_open(start):
     assert warc.plain_text(page) == "The text of the page\nand more"
 
 
+@pytest.mark.parametrize("named", [
+    "<h2 id='related-work'>{}</h2><p>{}", "<section id='social-impact'><h2>{}</h2><p>{}</section>", "<section id='search'><p>{}<p>{}</section>",
+    "<div class='notice'><p>{}<p>{}</div>", "<h2 class='menu-title' id='login'>{}</h2><p>{}",
+])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>"])
+def test_parts_of_an_article_with_telling_names_stay(around, named):
+    start, title, text = words(1, 60), "A part", words(2, 40)
+    noise = (
+        "<div class=share><a>Post</a> <a>Send</a></div><ul class=related><li><a>Next text</a><li><a>Last text</a></ul>"
+        f"<div class=ad>Buy this</div><section id=comments><h2>Comments</h2><p>{words(3, 30)}</section>"
+    )
+    page = around.format(f"<p>{start}{named.format(title, text)}{noise}")
+    assert html_text.main_text(f"<body><nav><a>Home</a></nav>{page}") == f"{start}\n\n{title}\n\n{text}"
+
+
+@pytest.mark.parametrize("page", ["<div>" * 30_000 + "text", "<div>a" * 30_000, "<b>" * 30_000 + "<p>a</i>" * 30_000])
+def test_deeply_nested_pages_take_little_time(page):
+    start = time.process_time()
+    assert html_text.main_text(page)
+    assert time.process_time() - start < 3
+
+
+def test_null_and_clashing_page_columns(spark):
+    rows = [(1, None, None, "a"), (1, "u", "", "b"), (None, "u", "<p>text", "c")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = html_text.extract_main_text(pages).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, None, "", 0), (1, "u", "", 0), (None, "u", "text", 4)], key=str)
+    assert html_text.extract_main_text(pages.limit(0)).isEmpty()
+
+
 def test_derived_records_refer_to_the_response():
     body = "<html><title>T</title><p>Café <a href='/x'>link</a></p>".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n" + body
