@@ -3,9 +3,8 @@
 Lines are normalised (case and white space) and hashed, and the documents of each host that hold
 a line are counted. A line in more than ``max_documents`` of them is removed. Documents count once
 if they are equal but for that line, so the lines of a text stay, whatever the number of its copies;
-boilerplate stands beside other content each time. Lines with more symbols than ``max_symbols`` per
-word (tables, markup) are removed as well. A document that keeps less than ``min_kept`` of its words
-is depleted and rejected.
+boilerplate stands beside other content each time. A document that keeps less than ``min_kept`` of its
+words is depleted and rejected. What stands in few documents is never removed.
 """
 
 from __future__ import annotations
@@ -33,19 +32,17 @@ class Limits(NamedTuple):
     """Limits of the line rules; see the module's description."""
 
     max_documents: int = 20
-    max_symbols: float = 0.5
     min_kept: float = 0.25
 
 
 class Lines(NamedTuple):
-    """Lines with at least one word: text, span, hash of the normalised line, words, symbols."""
+    """Lines with at least one word: text, span, hash of the normalised line, and words."""
 
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     words: np.ndarray
-    symbols: np.ndarray
 
 
 def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -66,12 +63,11 @@ def split_lines(texts: Texts, words: Words) -> Lines:
     starts, ends, first, count = starts[held], ends[held], first[held], count[held]
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
-        return Lines(none, none, none, none.astype(np.uint64), none, none)
+        return Lines(none, none, none, none.astype(np.uint64), none)
     place = np.arange(len(words.hashes)) - np.repeat(first, count)
     hashes = mix(np.add.reduceat(words.hashes * powers(int(count.max()))[0][place], first))
-    symbols = np.concatenate([[0], np.cumsum(_IS_SYMBOL[texts.data])])
     text = np.searchsorted(texts.offsets, starts, side="right") - 1
-    return Lines(text, starts, ends, hashes, count, symbols[ends] - symbols[starts])
+    return Lines(text, starts, ends, hashes, count)
 
 
 def _first_seen(keys: np.ndarray) -> np.ndarray:
@@ -102,11 +98,9 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", "source").alias("content"))
 
 
-def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
+def text_statistics(docs: DataFrame) -> DataFrame:
     """Statistics of each text, and the hashes and word counts of its distinct lines.
 
-    symbol_words counts the words in lines above the symbol limit; symbol_lines has their hashes, and
-    lines those of all others.
     content combines the hashes of all distinct lines by exclusive or, so that one can be taken out.
     """
 
@@ -118,34 +112,28 @@ def text_statistics(docs: DataFrame, limits: Limits) -> DataFrame:
             letters = ((texts.data & 0xC0) != 0x80) & ~is_space(texts.data)
             exact = mix(hash_spans(texts.data, lines.starts, lines.ends) + lines.text.astype(np.uint64) * _STEP)
             repeats = np.bincount(lines.text[~_first_seen(exact)], minlength=count)
-            marked = lines.symbols > limits.max_symbols * lines.words
-            order = np.lexsort((lines.hashes[~marked], lines.text[~marked]))
-            text, hashes, sizes = (x[~marked][order] for x in (lines.text, lines.hashes, lines.words))
+            order = np.lexsort((lines.hashes, lines.text))
+            text, hashes, sizes = (x[order] for x in (lines.text, lines.hashes, lines.words))
             new = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]))[: len(text)])
             own = np.searchsorted(text[new], np.arange(count + 1)).astype(np.int32)
             sizes = np.add.reduceat(sizes, new) if len(new) else sizes
-            distinct = _first_seen(mix(lines.hashes + lines.text.astype(np.uint64) * _STEP))
-            symbolic = distinct & marked
-            symbol_cuts = np.searchsorted(lines.text[symbolic], np.arange(count + 1)).astype(np.int32)
             content = np.zeros(count, dtype=np.uint64)
-            np.bitwise_xor.at(content, lines.text[distinct], lines.hashes[distinct])
+            np.bitwise_xor.at(content, text[new], hashes[new])
             rows = slice(texts.first, texts.first + count)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[rows], batch.column(1)[rows], pa.array(words.per_text),
                 pa.array(_sums(letters, texts.offsets)), pa.array(_sums(_IS_SYMBOL[texts.data], texts.offsets)),
                 pa.array(repeats), pa.array(repeated_words(words)),
-                pa.array(np.bincount(lines.text[marked], lines.words[marked], count).astype(np.int64)),
                 pa.ListArray.from_arrays(own, pa.array(hashes[new].view(np.int64))),
                 pa.ListArray.from_arrays(own, pa.array(sizes)), pa.array(content.view(np.int64)),
-                pa.ListArray.from_arrays(symbol_cuts, pa.array(lines.hashes[symbolic].view(np.int64))),
             ], names=["key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      "symbol_words", "lines", "line_words", "content", "symbol_lines"])
+                      "lines", "line_words", "content"])
 
     rows = docs.select(row_key().alias("key"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text")
     return map_batches(
         rows, measure,
         "key struct<doc_id: bigint, content: bigint>, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-        "n_repeat_words bigint, symbol_words bigint, lines array<bigint>, line_words array<bigint>, content bigint, symbol_lines array<bigint>",
+        "n_repeat_words bigint, lines array<bigint>, line_words array<bigint>, content bigint",
     )
 
 
@@ -153,13 +141,13 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Statistics and verdict of every document of (doc_id, text, source).
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated windows. kept: neither
-    that nor depleted. removed: hashes of the document's lines that are above the limits. key: the
+    that nor depleted. removed: hashes of the document's lines that too many documents share. key: the
     row's key. A null text has no words and fails; a null source is a host of its own. Repeated
     rows each get their verdict.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/line-statistics-{uuid.uuid4().hex}"
-    text_statistics(docs, limits).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    text_statistics(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     stats = spark.read.parquet(path)
     lines = stats.select(
         "row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
@@ -173,8 +161,8 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         F.sum("words").alias("common_words"), F.collect_list("hash").alias("common_lines")
     )
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    gone = F.concat("symbol_lines", F.coalesce("common_lines", F.array().cast("array<bigint>")))
-    left = F.col("n_words") - F.col("symbol_words") - F.coalesce("common_words", F.lit(0))
+    gone = F.coalesce("common_lines", F.array().cast("array<bigint>"))
+    left = F.col("n_words") - F.coalesce("common_words", F.lit(0))
     return stats.drop("lines", "line_words", "host", "content").join(removed, "row", "left").select(
         "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & (left >= limits.min_kept * F.col("n_words"))).alias("kept"), gone.alias("removed"), "key",
@@ -204,7 +192,7 @@ def without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def filter_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The documents that the rules keep, without their lines above the limits; all columns stay."""
+    """The documents that the rules keep, without the lines that too many documents share; all columns stay."""
     verdicts = judge_documents(docs, limits).where("kept").select("key", "removed").dropDuplicates(["key"])
     rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
     cleaned = F.arrow_udf(without_lines, "string")(F.col("row.text"), "removed").alias("text")

@@ -113,10 +113,15 @@ def test_shared_lines_are_removed_from_texts_of_equal_length(spark):
     assert cleaned == {i: text.removeprefix(f"{line}\n") for i, text, _ in rows}
 
 
-def test_lines_of_symbols_are_removed(spark):
-    rows = [(i, f"Home|News|Sport|Contact\n{words(i, 60)}\n| a | b |", "h") for i in range(3)]
+def test_only_shared_lines_are_removed(spark):
+    """A menu in every document of a host goes; a table in one document stays, and nothing else decides."""
+    rows = [(i, f"Home|News|Sport|Contact\n{words(i, 60)}\n| a | {i} |", "h") for i in range(30)]
+    rows += [(50, "| name | age |\n| ann | 3 |\n" * 9 + words(50, 20), "h")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert {r.doc_id: r.text for r in quality.filter_documents(docs).collect()} == {i: words(i, 60) + "\n" for i in range(3)}
+    cleaned = {r.doc_id: r.text for r in quality.filter_documents(docs).collect()}
+    assert cleaned == {i: text.removeprefix("Home|News|Sport|Contact\n") for i, text, _ in rows if i < 50}  # 50 repeats itself
+    off = quality.judge_documents(docs, quality.Limits(max_documents=10**9)).collect()
+    assert all(r.kept != r.base_failed and r.removed == [] for r in off)
 
 
 def test_toxicity_learns_words(spark):
