@@ -2,6 +2,7 @@
 made up for the tests."""
 
 import base64
+import gzip
 import os
 import random
 import time
@@ -254,6 +255,44 @@ def test_derived_records_refer_to_the_response():
     assert [warc.derived_records(r) for r in (None, b"", b"\x1f\x8bbad", b"WARC/1.0\r\n\r\n")] == [[]] * 4
 
 
+def capture(body, *fields):
+    """A made-up response record."""
+    http = "\r\n".join(("HTTP/1.1 200 OK", *fields)).encode() + b"\r\n\r\n" + body
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: {len(http)}\r\n\r\n"
+    return head.encode() + http + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("fields,body,text", [
+    (["Content-Type: text/html", "Content-Encoding: gzip"], gzip.compress(b"<p>Hello<p>you"), "Hello\nyou"),
+    (["content-type: text/html", "transfer-encoding: chunked"], b"5\r\n<p>He\r\n7;x=y\r\nllo you\r\n0\r\n\r\n", "Hello you"),
+    (["Content-Type: text/plain"], b"a < b\nc", "a < b\nc"),
+    ([], b"<p>no type", "no type"),
+    (["Content-Type: text/html", "Content-Encoding: gzip"], b"", ""),
+    (["Content-Type: text/html", "Content-Encoding: gzip"], gzip.compress(b"<p>cut")[:-9], None),
+    (["Content-Type: image/png"], b"\x89PNG\r\n", None),
+])
+def test_bodies_are_decoded_before_conversion(fields, body, text):
+    records = [dict(zip(warc._FIELDS, r)) for r in warc.derived_records(capture(body, *fields))]
+    assert [r["warc_type"] for r in records] == ["metadata"] + ["conversion"] * (text is not None)
+    if text is not None:
+        assert records[1]["record"].partition(b"\r\n\r\n")[2] == text.encode() + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("page", ["<!--", "<a ", "<a>", "<title>", "<a", "</p", "<a href=x ", "<style>"])
+def test_unclosed_markup_takes_little_time(page):
+    start = time.process_time()
+    assert len(warc.derived_records(capture((page * 60_000).encode(), "Content-Type: text/html"))) == 2
+    assert secrets.find_secrets("eyJ" * 60_000) == []
+    assert time.process_time() - start < 3
+
+
+def test_records_of_odd_rows(spark):
+    rows = [(None, "a"), (b"", "b"), (capture(b"<p>x"), "c"), (capture(b"<p>x"), "c")]
+    responses = spark.createDataFrame(rows, "record binary, record_id string")
+    assert warc.derive_records(responses).groupBy("warc_type").count().orderBy("warc_type").collect() == [("conversion", 2), ("metadata", 2)]
+    assert warc.derive_records(responses.limit(0)).isEmpty()
+
+
 def test_language_model_prefers_known_order(spark):
     rows = [(i, "the cat sat on the mat and the dog lay by the door") for i in range(40)] + [(50, None), (51, "unseen words only")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
