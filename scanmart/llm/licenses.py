@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.llm.texts import Texts, Words, chunks, hash_words, map_batches
+from scanmart.llm.texts import Texts, Words, chunks, hash_words, map_batches, ranges
 
 # Names under which texts mention a license, by label.
 PHRASES = {
@@ -87,12 +87,6 @@ def read_templates(phrases: Mapping[str, str], notices: Mapping[str, str]) -> li
     return found
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 class TemplateIndex:
     """Templates of similar length, with their rarest words as an inverted index."""
 
@@ -123,7 +117,7 @@ class TemplateIndex:
         row = np.repeat(np.arange(len(begins)), sizes)
         left = sizes[row] - (np.arange(len(window)) - begins[row])  # words from here to the window's end
         count = self.begins[rank + 1] - self.begins[rank]
-        probe, posting = np.repeat(np.arange(len(window)), count), _ranges(self.begins[rank], count)
+        probe, posting = np.repeat(np.arange(len(window)), count), ranges(self.begins[rank], count)
         template = self.template[posting]
         needed = self.needed[template]
         passed = (sizes[row[probe]] >= needed) & (np.minimum(left[probe], self.sizes[template] - self.place[posting]) >= needed)
@@ -131,7 +125,7 @@ class TemplateIndex:
         row, template = np.divmod(pairs, len(self.ids))
         if not len(row):
             return row, template, row.astype(float)
-        held = self.holds[np.repeat(template, sizes[row]), rank[_ranges(begins[row], sizes[row])]]
+        held = self.holds[np.repeat(template, sizes[row]), rank[ranges(begins[row], sizes[row])]]
         shared = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes[row]) - sizes[row])
         match = shared >= self.needed[template]
         return window[begins[row[match]]], template[match], shared[match] / self.sizes[template[match]]
@@ -160,9 +154,9 @@ class TemplateIndex:
         for i in np.unique(template).tolist():
             own = template == i
             if self.exact[i]:
-                found.append(self._places(i, np.unique(_ranges(begin[own], size[own])), rank, firsts, ends, text_of))
+                found.append(self._places(i, np.unique(ranges(begin[own], size[own])), rank, firsts, ends, text_of))
                 continue
-            row, at = np.repeat(np.arange(own.sum()), size[own]), _ranges(begin[own], size[own])
+            row, at = np.repeat(np.arange(own.sum()), size[own]), ranges(begin[own], size[own])
             held = (rank[at] >= 0) & self.holds[i, rank[at]]
             row, at = row[held], at[held]
             first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))

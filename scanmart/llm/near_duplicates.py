@@ -12,8 +12,13 @@
    hold there count. Each block returns which documents belong together, never its pairs.
 
 The number of bands follows from the threshold, so that a pair at the threshold is missed with a
-probability below one in a million. Large bands and clusters are dealt over pairs of blocks, so
-no task receives a whole group.
+probability below one in a million.
+
+A large band or cluster is dealt over blocks, so no task receives a whole group. First one member visits
+all blocks and joins those that are alike, which links most groups of copies as a whole. Only members
+that are not yet linked with most of their group then visit all blocks, so that any two members meet or
+are linked already. The work thus grows with a group's size, and with its square only where its members
+are no copies of one another.
 """
 
 from __future__ import annotations
@@ -24,11 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import shared_dir
-from scanmart.llm.texts import Texts, chunks, hash_words, map_batches, mix
+from scanmart.config import checkpointed, shared_dir
+from scanmart.llm.texts import Texts, chunks, hash_words, map_batches, mix, ranges
 from scanmart.operators.graph import connected_components
 
 BAND_ROWS = 5
@@ -94,26 +99,29 @@ def likeliest_similarity(sizes: tuple[np.ndarray, np.ndarray], larger: np.ndarra
 
 
 class Clusters:
-    """Documents of one block that belong together (union-find by smallest position)."""
+    """Documents of one block that belong together, by a label for each."""
 
-    def __init__(self, count: int):
-        self.parent = list(range(count))
+    def __init__(self, table: pa.Table):
+        self.ids = table["doc_id"].to_numpy()
+        self.block = np.uint64(table["block"][0].as_py() & 0xFFFFFFFFFFFFFFFF)
+        self.labels = np.arange(len(self.ids))
+        visits = table["visits"].to_numpy(zero_copy_only=False)
+        self.at_home = len(visits) - int(visits.sum())  # members of the block come before its visitors
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
+    def unlinked(self, i: int) -> np.ndarray:
+        """Documents after the i-th that are not linked with it yet."""
+        return i + 1 + np.flatnonzero(self.labels[i + 1:] != self.labels[i])
 
-    def link(self, i: int, j: int) -> None:
-        a, b = sorted((self.root(i), self.root(j)))
-        self.parent[b] = a
+    def link(self, i: int, others: np.ndarray) -> None:
+        if len(others):
+            joined = np.unique(np.append(self.labels[others], self.labels[i]))
+            self.labels[np.isin(self.labels, joined)] = joined[0]
 
-    def members(self, ids: np.ndarray) -> pa.RecordBatch:
-        """(group, node) of every document that has a partner."""
-        roots = np.array([self.root(i) for i in range(len(ids))])
-        linked = np.bincount(roots, minlength=len(ids))[roots] > 1
-        return pa.RecordBatch.from_arrays([pa.array(ids[roots[linked]]), pa.array(ids[linked])], names=["group", "node"])
+    def members(self) -> pa.RecordBatch:
+        """(group, node) of every document that has a partner; groups of different blocks have their own names."""
+        linked = np.bincount(self.labels, minlength=len(self.ids))[self.labels] > 1
+        groups = mix(self.block + self.labels[linked].astype(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(groups), pa.array(self.ids[linked])], names=["group", "node"])
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -136,22 +144,25 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def deal_blocks(members: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Give every member of a group its blocks (column ``block``), and sort by them.
+def deal_blocks(members: DataFrame, groups: DataFrame, visits: Column) -> DataFrame:
+    """Give every member (group, doc_id) its blocks (columns block and visits).
 
-    Groups up to BLOCK members are one block. Larger ones are cut by a hash of the id, and each
-    pair of cuts is one block, so that any two members meet in at least one.
+    ``groups`` has the number of members and visitors of each group. A group is cut by a hash of the id.
+    Each member stays in its cut, and visitors also go to all others. If there are too many visitors for
+    one block, a cut has several, each with all its members and a part of the visitors.
     """
-    sizes = members.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
-    cuts = F.ceil(F.col("members") / BLOCK)
+    cuts, parts = F.ceil(F.col("members") / BLOCK), F.ceil(F.col("visitors") / BLOCK)
+    place = lambda cut, part, visit: F.struct(cut.alias("cut"), part.alias("part"), F.lit(visit).alias("visits"))
+    home, own = F.col("home"), F.col("own")
+    stays = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: place(home, part, False))
+    goes = F.transform(F.sequence(F.lit(0).cast("long"), cuts - 1), lambda cut: place(cut, own, True))
     dealt = (
-        members.join(sizes, key)
-        .withColumn("cuts", cuts)
-        .withColumn("own", F.pmod(F.xxhash64(F.col(id_col)), F.col("cuts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-        .withColumn("block", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
+        members.join(groups, "group")
+        .withColumn("home", F.pmod(F.xxhash64("doc_id"), cuts)).withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(1)), parts))
+        .select("group", "doc_id", "home", F.explode(F.when(visits & (cuts > 1), F.concat(stays, goes)).otherwise(stays)).alias("place"))
+        .where("NOT place.visits OR place.cut <> home")
     )
-    return dealt.drop(key, "members", "cuts", "own", "other")
+    return dealt.select("doc_id", F.xxhash64("group", "place.cut", "place.part").alias("block"), "place.visits").distinct()
 
 
 def _together(rows: DataFrame, compare) -> DataFrame:
@@ -162,7 +173,35 @@ def _together(rows: DataFrame, compare) -> DataFrame:
             if table.num_rows > 1:
                 yield compare(table)
 
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "group bigint, node bigint")
+    return rows.repartition("block").sortWithinPartitions("block", "visits").mapInArrow(run, "group bigint, node bigint")
+
+
+def link_members(members: DataFrame, contents: DataFrame, compare) -> DataFrame:
+    """Components (node, component) of the links that ``compare`` finds between members of a group.
+
+    Takes the members (group, doc_id) of all groups, and each document's contents by doc_id.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.min("doc_id").alias("first"), F.lit(1).alias("visitors"))
+    sizes = checkpointed(sizes.where("members > 1"))
+    meet = lambda dealt: _together(dealt.join(contents, "doc_id"), compare)
+    linked = connected_components(meet(deal_blocks(members, sizes, F.col("doc_id") == F.col("first"))))
+
+    large = members.join(sizes.where(F.col("members") > BLOCK).select("group", "members"), "group")
+    large = large.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = checkpointed(large.withColumn("component", F.coalesce("component", "doc_id")))
+    shares = large.groupBy("group", "members", "component").agg(F.count("*").alias("share"))
+    rest = shares.groupBy("group", "members").agg(F.max_by("component", "share").alias("most"), F.max("share").alias("share"))
+    rest = checkpointed(rest.where("share < members").withColumn("visitors", F.col("members") - F.col("share")).drop("share"))
+    if rest.isEmpty():
+        return linked
+    found = checkpointed(meet(deal_blocks(large.drop("members"), rest, F.col("component") != F.col("most"))))
+    if found.isEmpty():
+        return linked
+    labelled = found.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    merged = connected_components(labelled.select("group", F.col("component").alias("node")))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    every = linked.unionByName(labelled.select("node", "component").where("node = component")).distinct()
+    return every.join(merged, "component", "left").select("node", F.coalesce("onward", "component").alias("component"))
 
 
 def sketch_documents(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
@@ -200,17 +239,16 @@ def _likely_links(threshold: float, count: int):
     least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / count)
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy().astype(float)
-        own = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint16).reshape(len(ids), count)
-        clusters = Clusters(len(ids))
-        for i in range(len(ids) - 1):
-            near = i + 1 + np.flatnonzero(np.minimum(sizes[i + 1:], sizes[i]) >= threshold * np.maximum(sizes[i + 1:], sizes[i]))
+        clusters, sizes = Clusters(table), table["n_shingles"].to_numpy().astype(float)
+        own = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint16).reshape(len(sizes), count)
+        for i in range(clusters.at_home):
+            near = clusters.unlinked(i)
+            near = near[np.minimum(sizes[near], sizes[i]) >= threshold * np.maximum(sizes[near], sizes[i])]
             near = near[(own[near] == own[i]).sum(axis=1) >= 0.9 * least * count]
             if len(near):
                 larger, smaller = (own[i] > own[near]).sum(axis=1), (own[i] < own[near]).sum(axis=1)
-                for j in near[likeliest_similarity((sizes[i], sizes[near]), larger, smaller, count) >= least]:
-                    clusters.link(i, int(j))
-        return clusters.members(ids)
+                clusters.link(i, near[likeliest_similarity((sizes[i], sizes[near]), larger, smaller, count) >= least])
+        return clusters.members()
 
     return compare
 
@@ -219,20 +257,22 @@ def _true_links(percent: int):
     """Cluster a block's documents whose full sets reach the threshold."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        ids = table["doc_id"].to_numpy()
+        clusters = Clusters(table)
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         _, which = np.unique(np.concatenate(sets), return_inverse=True)
         begins, marked = np.cumsum(sizes) - sizes, np.zeros(which.max() + 1, dtype=np.int64)
-        clusters = Clusters(len(ids))
-        for i in range(len(ids) - 1):
+        for i in range(clusters.at_home):
+            others = clusters.unlinked(i)
+            others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+            if not len(others):
+                continue
             own = which[begins[i]: begins[i] + sizes[i]]
             marked[own] = 1
-            shared = np.add.reduceat(marked[which[begins[i + 1]:]], begins[i + 1:] - begins[i + 1])
+            shared = np.add.reduceat(marked[which[ranges(begins[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others])
             marked[own] = 0
-            for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared)):
-                clusters.link(i, i + 1 + int(j))
-        return clusters.members(ids)
+            clusters.link(i, others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)])
+        return clusters.members()
 
     return compare
 
@@ -257,21 +297,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = spark.read.parquet(f"{folder}/classes")
     firsts = classes.select(F.col("first_id").alias("doc_id"))
 
-    banded = sketches.select("doc_id", F.explode("bands").alias("band")).join(firsts, "doc_id")
-    met = deal_blocks(banded, "band", "doc_id").distinct()
-    met = met.join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
-    likely = connected_components(_together(met, _likely_links(threshold, bands * BAND_ROWS)))
+    banded = sketches.select("doc_id", F.explode("bands").alias("group")).join(firsts, "doc_id")
+    registers_of = sketches.select("doc_id", "n_shingles", "registers")
+    likely = link_members(banded, registers_of, _likely_links(threshold, bands * BAND_ROWS))
 
     def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for texts in chunks(batch.column(2)):
-            rows = slice(texts.first, texts.first + len(texts))
+        for texts in chunks(batch.column(1)):
             own = pa.array([s.tobytes() for s in shingle_sets(texts, shingle)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], own], names=["doc_id", "cluster", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[texts.first: texts.first + len(texts)], own], names=["doc_id", "shingles"])
 
-    dealt = deal_blocks(likely.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "cluster", "doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(likely.select(F.col("node").alias("doc_id"), F.lit(0).cast("long").alias("cluster")), "doc_id")
-    full = map_batches(texts.select("doc_id", "cluster", "text"), sets, "doc_id bigint, cluster bigint, shingles binary")
-    linked = connected_components(_together(dealt.join(full.drop("cluster"), "doc_id"), _true_links(percent)))
+    clusters = likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.select("doc_id"), "doc_id")
+    full = map_batches(texts, sets, "doc_id bigint, shingles binary")
+    linked = link_members(clusters, full, _true_links(percent))
 
     members = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left")
     members = members.select(*same_set, F.coalesce("component", "first_id").alias("component_id"))

@@ -147,6 +147,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Run a function over every Arrow batch of a table; it yields the batches of the result."""
 

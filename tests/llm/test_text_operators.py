@@ -92,6 +92,33 @@ def test_large_group_is_dealt_over_blocks(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [4, 256])
+def test_near_duplicates_equal_a_plain_join(spark, monkeypatch, block):
+    """Families of edited copies: chains, groups that only a few members link, and groups that stay apart."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rnd, texts = random.Random(4), []
+    for family in range(12):
+        own = [words(family, rnd.randrange(20, 120), 10**6).split()]
+        for _ in range(rnd.choice([1, 5, 30])):
+            copy = list(rnd.choice(own))
+            for _ in range(rnd.choice([0, 1, 1, 2, 8])):
+                copy[rnd.randrange(len(copy))] = f"x{rnd.randrange(10**6)}"
+            own.append(copy)
+        texts += own
+    rnd.shuffle(texts)
+    sets = [{tuple(t[i: i + 3]) for i in range(len(t) - 2)} for t in texts]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if 100 * shared >= 85 * (len(sets[i]) + len(sets[j]) - shared):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = near_duplicates.near_duplicates(docs, shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (c, len(sets[i])) for i, c in enumerate(component)}
+
+
 def test_quality_rules(spark):
     limits = quality.Limits(max_documents=5)
     line = "All rights are reserved by the host of this page"
