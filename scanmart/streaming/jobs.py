@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmart.config import DEFAULT_CONFIG, RunConfig, new_work_dir, use_utc
-from scanmart.functions import json_text, rounded_eloc, whole_hours_between
+from scanmart.functions import json_text, rounded_eloc, seconds_between, whole_hours_between
 from scanmart.operators.ownership import ownership
 from scanmart.plans.mart import deleted_account_rows
 from scanmart.sinks import SnapshotStore
@@ -225,6 +225,35 @@ def stream_account_deletions(spark: SparkSession, source_dir: str, paths: Stream
     return _appended(spark, paths, rows)
 
 
+def stream_pr_latency(
+    spark: SparkSession, source_dir: str, paths: StreamPaths, max_wait_hours: int = 24, delay_days: int = 1100,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """How long each pull request waited from its arrival to its first scan attempt.
+
+    Two streams are joined on the pull request, each attempt at most ``max_wait_hours`` after the
+    arrival. A row counts if its time lies at most ``delay_days`` behind the newest one read; state that
+    no such row can need any more is dropped. The sink holds every matching attempt, and the result
+    the earliest one per pull request, so repeated attempts change nothing.
+    """
+    arrivals = read_stream(spark, source_dir, "review_requests", files_per_batch).select(
+        "id", "repository_uid", "listened_on"
+    ).withWatermark("listened_on", f"{delay_days} days")
+    attempts = read_stream(spark, source_dir, "pr_queue", files_per_batch).select(
+        "review_request_id", "created_on"
+    ).withWatermark("created_on", f"{delay_days} days")
+    in_time = F.expr(f"created_on >= listened_on AND created_on <= listened_on + INTERVAL {int(max_wait_hours)} HOURS")
+    matches = arrivals.join(attempts, (F.col("id") == F.col("review_request_id")) & in_time).drop("review_request_id")
+    _append_to_files(matches, paths, "pr_latency")
+    first = _appended(spark, paths, matches).groupBy("id").agg(
+        F.min(F.struct("created_on", "repository_uid", "listened_on")).alias("first")
+    )
+    return first.select(
+        "id", "first.repository_uid", "first.listened_on", F.col("first.created_on").alias("first_scan_on"),
+        seconds_between("first.listened_on", "first.created_on").alias("wait_seconds"),
+    )
+
+
 # DuckDB statements of the streams' final results over a whole table.
 STREAM_SCAN_STATUS_COUNTS_SQL = """
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', started_on))) AS window_start, status, count(*) AS scans
@@ -269,6 +298,13 @@ SELECT DISTINCT id AS event_id,
        CAST(timezone('UTC', created_dt) AS DATE) AS account_deleted_dt
 FROM event_log WHERE event_type = 'ACCOUNT_DELETED'
 """
+STREAM_PR_LATENCY_SQL = """
+SELECT r.id, r.repository_uid, r.listened_on, min(q.created_on) AS first_scan_on,
+       epoch_us(min(q.created_on) - r.listened_on) / 1000000 AS wait_seconds
+FROM (SELECT DISTINCT * FROM review_requests) r
+JOIN pr_queue q ON q.review_request_id = r.id AND q.created_on BETWEEN r.listened_on AND r.listened_on + INTERVAL 24 HOUR
+GROUP BY r.id, r.repository_uid, r.listened_on
+"""
 
 
 def _run(fn, job):
@@ -286,3 +322,4 @@ run_stream_latest_usage = _run(stream_latest_usage, "latest_usage")
 run_stream_stuck_scan_alerts = _run(stream_stuck_scan_alerts, "stuck_scan_alerts")
 run_stream_pr_failures = _run(stream_pr_failures, "pr_failures")
 run_stream_account_deletions = _run(stream_account_deletions, "account_deletions")
+run_stream_pr_latency = _run(stream_pr_latency, "pr_latency")

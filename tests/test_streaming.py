@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch query, and a restart on the same checkpoint
 neither loses nor double-counts rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from scanmart.plans import tenants
 from scanmart.plans.reports import stuck_scans
 from scanmart.sinks import SnapshotStore
 from scanmart.sources import Extracts
+from scanmart.sources.extracts import raw_schema
 from scanmart.streaming import jobs
 from tests.tables import write_extracts
 
@@ -128,3 +130,40 @@ def test_keyed_sink_compacts_between_batches(spark, odd):
     assert manifest.where("table = 'latest_usage'").count() == 1
     assert manifest.where("table = 'latest_usage.delta'").count() == 3
     _same(got, tenants.latest_usage_per_repository(Extracts(spark, odd)))
+
+
+def test_pr_latency_whichever_stream_is_ahead(spark):
+    """Made-up pull requests: attempts arrive before, with and after them, in several runs."""
+    use_utc(spark)
+    t = lambda hour, minute=0, day=1: dt.datetime(2024, 1, day, hour, minute, tzinfo=dt.timezone.utc)
+    pr = lambda i, at: (i, f"{i}", at, f"r-{i}")
+    attempt = lambda i, at: (90 + i, i, "r", "SUCCESS", None, at, "s", "a", "b", None)
+    steps = [
+        {"pr_queue": [attempt(1, t(9, 30)), attempt(2, t(8))]},
+        {"review_requests": [pr(1, t(9)), pr(2, t(9)), pr(3, t(9))]},
+        {"pr_queue": [attempt(1, t(9, 10)), attempt(3, t(9, day=2)), attempt(1, t(9, 10)), attempt(2, t(9, 1, day=2))]},
+    ]
+    folder = write_extracts(spark, {})
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
+    for tables in steps:
+        for name, rows in tables.items():
+            spark.createDataFrame(rows, raw_schema(name)).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        found = jobs.stream_pr_latency(spark, folder, paths)
+    assert sorted((r["id"], r["repository_uid"], r["wait_seconds"]) for r in found.collect()) == [(1, "r-1", 600.0), (3, "r-3", 86400.0)]
+
+
+def test_pr_latency_drops_old_state(spark):
+    """Made-up pull requests over many days: with a short delay, state does not pile up."""
+    use_utc(spark)
+    folder = write_extracts(spark, {})
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="scanmart-stream-"))
+    for day in range(1, 9):
+        at = dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+        requests = [(day * 100 + i, "1", at, "r") for i in range(20)]
+        attempts = [(0, i, "r", "FAIL", None, at + dt.timedelta(hours=1), "s", "a", "b", None) for i, *_ in requests]
+        spark.createDataFrame(requests, raw_schema("review_requests")).coalesce(1).write.mode("append").parquet(f"{folder}/review_requests.parquet")
+        spark.createDataFrame(attempts, raw_schema("pr_queue")).coalesce(1).write.mode("append").parquet(f"{folder}/pr_queue.parquet")
+        found = jobs.stream_pr_latency(spark, folder, paths, delay_days=1)
+    assert found.count() == 160
+    kept = spark.read.format("statestore").option("joinSide", "left").load(paths.checkpoint)
+    assert 0 < kept.count() <= 80
