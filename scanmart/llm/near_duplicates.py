@@ -144,10 +144,10 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def deal_blocks(members: DataFrame, groups: DataFrame, visits: Column) -> DataFrame:
+def deal_blocks(members: DataFrame, visits: Column) -> DataFrame:
     """Give every member (group, doc_id) its blocks (columns block and visits).
 
-    ``groups`` has the number of members and visitors of each group. A group is cut by a hash of the id.
+    members and visitors are the numbers of both in the member's group. A group is cut by a hash of the id.
     Each member stays in its cut, and visitors also go to all others. If there are too many visitors for
     one block, a cut has several, each with all its members and a part of the visitors.
     """
@@ -157,8 +157,7 @@ def deal_blocks(members: DataFrame, groups: DataFrame, visits: Column) -> DataFr
     stays = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: place(home, part, False))
     goes = F.transform(F.sequence(F.lit(0).cast("long"), cuts - 1), lambda cut: place(cut, own, True))
     dealt = (
-        members.join(groups, "group")
-        .withColumn("home", F.pmod(F.xxhash64("doc_id"), cuts)).withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(1)), parts))
+        members.withColumn("home", F.pmod(F.xxhash64("doc_id"), cuts)).withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(1)), parts))
         .select("group", "doc_id", "home", F.explode(F.when(visits & (cuts > 1), F.concat(stays, goes)).otherwise(stays)).alias("place"))
         .where("NOT place.visits OR place.cut <> home")
     )
@@ -181,20 +180,20 @@ def link_members(members: DataFrame, contents: DataFrame, compare) -> DataFrame:
 
     Takes the members (group, doc_id) of all groups, and each document's contents by doc_id.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.min("doc_id").alias("first"), F.lit(1).alias("visitors"))
-    sizes = checkpointed(sizes.where("members > 1"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.min("doc_id").alias("first")).where("members > 1")
+    members = checkpointed(members.join(sizes, "group").withColumn("visitors", F.lit(1)))
     meet = lambda dealt: _together(dealt.join(contents, "doc_id"), compare)
-    linked = connected_components(meet(deal_blocks(members, sizes, F.col("doc_id") == F.col("first"))))
+    linked = connected_components(meet(deal_blocks(members, F.col("doc_id") == F.col("first"))))
 
-    large = members.join(sizes.where(F.col("members") > BLOCK).select("group", "members"), "group")
+    large = members.where(F.col("members") > BLOCK).select("group", "doc_id", "members")
+    if large.isEmpty():
+        return linked
     large = large.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     large = checkpointed(large.withColumn("component", F.coalesce("component", "doc_id")))
     shares = large.groupBy("group", "members", "component").agg(F.count("*").alias("share"))
     rest = shares.groupBy("group", "members").agg(F.max_by("component", "share").alias("most"), F.max("share").alias("share"))
-    rest = checkpointed(rest.where("share < members").withColumn("visitors", F.col("members") - F.col("share")).drop("share"))
-    if rest.isEmpty():
-        return linked
-    found = checkpointed(meet(deal_blocks(large.drop("members"), rest, F.col("component") != F.col("most"))))
+    rest = rest.where("share < members").select("group", "most", (F.col("members") - F.col("share")).alias("visitors"))
+    found = checkpointed(meet(deal_blocks(large.join(rest, "group"), F.col("component") != F.col("most"))))
     if found.isEmpty():
         return linked
     labelled = found.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -253,12 +252,12 @@ def _likely_links(threshold: float, count: int):
     return compare
 
 
-def _true_links(percent: int):
+def _true_links(percent: int, shingle: int):
     """Cluster a block's documents whose full sets reach the threshold."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         clusters = Clusters(table)
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
+        sets = [own for texts in chunks(table["text"]) for own in shingle_sets(texts, shingle)]
         sizes = np.array([len(s) for s in sets])
         _, which = np.unique(np.concatenate(sets), return_inverse=True)
         begins, marked = np.cumsum(sizes) - sizes, np.zeros(which.max() + 1, dtype=np.int64)
@@ -301,15 +300,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     registers_of = sketches.select("doc_id", "n_shingles", "registers")
     likely = link_members(banded, registers_of, _likely_links(threshold, bands * BAND_ROWS))
 
-    def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for texts in chunks(batch.column(1)):
-            own = pa.array([s.tobytes() for s in shingle_sets(texts, shingle)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0)[texts.first: texts.first + len(texts)], own], names=["doc_id", "shingles"])
-
     clusters = likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.select("doc_id"), "doc_id")
-    full = map_batches(texts, sets, "doc_id bigint, shingles binary")
-    linked = link_members(clusters, full, _true_links(percent))
+    docs.select(F.col("doc_id").cast("long"), "text").join(clusters.select("doc_id"), "doc_id").write.parquet(f"{folder}/texts")
+    linked = link_members(clusters, spark.read.parquet(f"{folder}/texts"), _true_links(percent, shingle))
 
     members = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left")
     members = members.select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
