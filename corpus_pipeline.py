@@ -3,8 +3,8 @@
 STAGES lists the steps in order. Each takes (spark, docs, sf_dir), where docs has the columns of
 the documents table and sf_dir is the folder of the source tables, and returns the documents for
 the next step; the last one returns the packed pieces. ``run`` writes every step's result as
-Parquet in the shared folder and reads it back, so a stopped or failed step repeats nothing
-before it.
+Parquet in the shared folder and reads it back, so a lost executor never repeats the steps before.
+Every run has a folder of its own and starts with the first step.
 """
 
 from __future__ import annotations
