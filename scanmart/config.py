@@ -115,3 +115,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return "/".join([shared_dir(spark).rstrip("/"), "scanmart", purpose, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The table written as Parquet to the shared folder and read back, with no lineage.
+
+    Unlike a checkpoint it is computed once, empty partitions leave no files, and joins know its
+    size. Rows come back in other partitions.
+    """
+    path = new_work_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

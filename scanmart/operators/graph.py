@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanmart.config import checkpointed
+from scanmart.config import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,24 +17,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components merge at once and long chains need few rounds. Groups that lie inside one
     component drop out, so later rounds are small. Grouped minimums are pre-aggregated per
     task, so a group with very many members costs no pairs of members. Every round is
-    checkpointed to the shared folder. Returns (node, component).
+    stored in the shared folder. Returns (node, component).
     """
-    open_edges = checkpointed(edges.select("group", F.col("node").alias("component")).distinct())
-    labels = checkpointed(open_edges.select(F.col("component").alias("node")).distinct().withColumn("component", F.col("node")))
+    open_edges = stored(edges.select("group", F.col("node").alias("component")).distinct())
+    labels = stored(open_edges.select(F.col("component").alias("node")).distinct().withColumn("component", F.col("node")))
     while True:
         bounds = open_edges.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_edges = checkpointed(open_edges.join(bounds.where("low < high").drop("high"), "group"))
+        open_edges = stored(open_edges.join(bounds.where("low < high").drop("high"), "group"))
         if open_edges.isEmpty():
             return labels
-        moves = checkpointed(open_edges.groupBy("component").agg(F.min("low").alias("target")))
+        moves = stored(open_edges.groupBy("component").agg(F.min("low").alias("target")))
         moved = True
         while moved:  # follow targets to their own targets; each pass doubles the distance
             onward = moves.select(F.col("component").alias("target"), F.col("target").alias("next"))
             further = F.coalesce("next", "target")
-            jumps = checkpointed(moves.join(onward, "target", "left").select(
+            jumps = stored(moves.join(onward, "target", "left").select(
                 "component", further.alias("target"), (further < F.col("target")).alias("moved")
             ))
             moved, moves = not jumps.where("moved").isEmpty(), jumps.drop("moved")
         target = F.coalesce("target", "component").alias("component")
-        labels = checkpointed(labels.join(moves, "component", "left").select("node", target))
+        labels = stored(labels.join(moves, "component", "left").select("node", target))
         open_edges = open_edges.join(moves, "component", "left").select("group", target).distinct()
