@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanmart.config import checkpointed, shared_dir
+from scanmart.config import shared_dir, stored
 from scanmart.llm.texts import Texts, chunks, hash_words, map_batches, mix, ranges
 from scanmart.operators.graph import connected_components
 
@@ -181,7 +181,7 @@ def link_members(members: DataFrame, contents: DataFrame, compare) -> DataFrame:
     Takes the members (group, doc_id) of all groups, and each document's contents by doc_id.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.min("doc_id").alias("first")).where("members > 1")
-    members = checkpointed(members.join(sizes, "group").withColumn("visitors", F.lit(1)))
+    members = stored(members.join(sizes, "group").withColumn("visitors", F.lit(1)))
     meet = lambda dealt: _together(dealt.join(contents, "doc_id"), compare)
     linked = connected_components(meet(deal_blocks(members, F.col("doc_id") == F.col("first"))))
 
@@ -189,11 +189,11 @@ def link_members(members: DataFrame, contents: DataFrame, compare) -> DataFrame:
     if large.isEmpty():
         return linked
     large = large.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    large = checkpointed(large.withColumn("component", F.coalesce("component", "doc_id")))
+    large = stored(large.withColumn("component", F.coalesce("component", "doc_id")))
     shares = large.groupBy("group", "members", "component").agg(F.count("*").alias("share"))
     rest = shares.groupBy("group", "members").agg(F.max_by("component", "share").alias("most"), F.max("share").alias("share"))
     rest = rest.where("share < members").select("group", "most", (F.col("members") - F.col("share")).alias("visitors"))
-    found = checkpointed(meet(deal_blocks(large.join(rest, "group"), F.col("component") != F.col("most"))))
+    found = stored(meet(deal_blocks(large.join(rest, "group"), F.col("component") != F.col("most"))))
     if found.isEmpty():
         return linked
     labelled = found.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
