@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanmart.config import RunConfig, checkpointed, use_utc
-from scanmart.plans.mart import deleted_account_rows
+from scanmart.plans.mart import DELETED_EVENT, deletion_payload
 from scanmart.sources import Extracts
 
 PERIOD_DAYS = 90
@@ -29,8 +29,8 @@ FEATURES = ("age", "has_billing", "organizations", "repositories", "scans", "sca
 
 def user_deletions(extracts: Extracts) -> DataFrame:
     """(user_id, deleted_on): the earliest deletion event of any customer of the user."""
-    events = extracts["event_log"].join(
-        deleted_account_rows(extracts["event_log"]).select(F.col("event_id").alias("id"), "customer_id").distinct(), "id"
+    events = extracts["event_log"].where(F.col("event_type") == DELETED_EVENT).select(
+        "created_dt", deletion_payload().getField("old_value").getField("customer_id").alias("customer_id")
     )
     accounts = extracts["billing_accounts"].where("user_id is not null").select("user_id", "customer_id").distinct()
     return events.join(accounts, "customer_id").groupBy("user_id").agg(F.min("created_dt").alias("deleted_on"))

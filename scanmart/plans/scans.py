@@ -543,8 +543,8 @@ def peak_concurrent_scans(extracts: Extracts) -> DataFrame:
     """Most scans running at once on each UTC day, when that began, and the day's running time.
 
     A scan runs from its start up to, but not including, its end, and counts on every day it
-    touches. Starts and ends are netted per instant first, so the running total of a day only
-    goes over its distinct instants.
+    touches. Starts and ends are netted per instant first. Running totals go over one hour each;
+    only the hours' own totals are carried through the day.
     """
     scans = extracts["scan_history"].select("id", "started_on", "ended_on").where("ended_on > started_on").dropDuplicates(["id"])
     day, until = F.to_date("started_on"), F.to_date(F.col("ended_on") - F.expr("interval 1 microsecond"))
@@ -555,9 +555,13 @@ def peak_concurrent_scans(extracts: Extracts) -> DataFrame:
     changes = parts.select("day", F.inline(F.array(
         F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
     ))).groupBy("day", "at").agg(F.sum("change").alias("change"))
-    running = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
-    peaks = changes.select("day", "at", running.alias("running")).groupBy("day").agg(
-        F.max("running").alias("peak"), F.min_by("at", F.struct(-F.col("running"), "at")).alias("peak_from")
+    within = F.sum("change").over(Window.partitionBy("day", "hour").orderBy("at"))
+    tops = changes.withColumn("hour", F.date_trunc("hour", "at")).withColumn("within", within).groupBy("day", "hour").agg(
+        F.max("within").alias("top"), F.min_by("at", F.struct(-F.col("within"), "at")).alias("top_from"), F.sum("change").alias("net")
+    )
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = tops.withColumn("running", F.col("top") + F.coalesce(F.sum("net").over(earlier), F.lit(0))).groupBy("day").agg(
+        F.max("running").alias("peak"), F.min_by("top_from", F.struct(-F.col("running"), "top_from")).alias("peak_from")
     )
     hours = parts.groupBy("day").agg((F.sum(F.unix_micros("end") - F.unix_micros("begin")) / 3.6e9).alias("busy_hours"))
     return peaks.join(hours, "day")
