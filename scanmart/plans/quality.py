@@ -3,13 +3,14 @@ quarantine of offending rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scanmart.config import new_work_dir, use_utc
+from scanmart.config import new_work_dir, stored, use_utc
 from scanmart.functions.json import is_json
 from scanmart.sources import Extracts
 from scanmart.sources.extracts import RAW_TABLES
@@ -173,11 +174,13 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
     Two phases keep the shuffle small: a 64-bit hash of every row is counted first
     (8 bytes per row, combined map-side), and only rows whose hash occurs more than once
-    are compared in full, which also settles hash collisions exactly.
+    are compared in full, which also settles hash collisions exactly. The repeated hashes
+    are stored in between: their size is then known, so they are sent to the rows of a large
+    table, and its rows are not shuffled to find the few repeated ones.
     """
     hashed = df.withColumn("_h", F.xxhash64(*df.columns))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    candidates = hashed.join(stored(repeated), "_h", "left_semi").drop("_h")
     return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
@@ -196,6 +199,8 @@ def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -
     single pass and the counts are then read back from it.
     """
     spark = extracts.spark
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        repeated = dict(zip(RAW_TABLES, pool.map(lambda table: duplicate_rows(extracts[table]), RAW_TABLES)))
     records = []
     for table in RAW_TABLES:
         df = extracts[table]
@@ -208,7 +213,7 @@ def validate_raw_tables(extracts: Extracts, quarantine_dir: str | None = None) -
             F.explode(F.filter(checks, lambda x: x["bad"] > 0)).alias("x"),
             F.to_json(F.struct(*df.columns)).alias("row"),
         ).select(F.lit(table).alias("table"), "x.column", "x.rule", "x.bad", "row")
-        dup = duplicate_rows(df).select(
+        dup = repeated[table].select(
             F.lit(table).alias("table"), F.lit("*").alias("column"), F.lit("duplicate_row").alias("rule"),
             (F.col("n") - 1).alias("bad"), F.to_json(F.struct(*df.columns)).alias("row"),
         )

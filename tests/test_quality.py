@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from scanmart.config import use_utc
-from scanmart.plans.quality import validate_raw_tables
+from scanmart.plans.quality import duplicate_rows, validate_raw_tables
 from scanmart.sources import Extracts
 from tests.tables import write_extracts
 
@@ -37,3 +37,16 @@ def test_rules_and_quarantine(spark):
     }
     q = spark.read.parquet(quarantine)
     assert q.count() == 7 and set(q.columns) == {"table", "column", "rule", "bad", "row"}
+
+
+def test_rows_of_large_tables_are_not_shuffled_to_find_repeated_ones(spark):
+    rows = spark.range(200_000).selectExpr("id % 199990 AS id", "repeat('x', 50) AS text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        found = duplicate_rows(rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r["id"], r["n"]) for r in found.collect()) == [(i, 2) for i in range(10)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
