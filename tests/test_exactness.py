@@ -16,7 +16,6 @@ from scanmart.plans import mart, queues, scans, tenants
 from scanmart.plans.quality import validate_raw_tables
 from scanmart.sinks import export_bundle
 from scanmart.sources import Extracts
-from scanmart.sources.extracts import FLAT_TABLES
 from scanmart.streaming import jobs
 from tests.tables import write_extracts
 
@@ -78,8 +77,7 @@ def test_long_chain_is_one_component(spark):
 def test_flat_sources_load_the_same_rows(spark, sf001):
     use_utc(spark)
     nested = Extracts(spark, sf001)
-    flat = {table: nested.entries(*key) for key, (table, _) in FLAT_TABLES.items()}
-    source = Extracts(spark, reader=lambda name: flat[name] if name in flat else nested[name], flat=True)
+    source = Extracts(spark, reader=nested.flat_relations().__getitem__, flat=True)
     for load in (mart.load_organization, mart.load_organization_user, mart.load_repository_language, mart.load_user_integration):
         a, b = load(nested), load(source)
         assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
