@@ -276,6 +276,15 @@ def _true_links(percent: int, shingle: int):
     return compare
 
 
+def texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Texts of the documents in clusters.
+
+    ``clusters`` is a stored table, whose size is known: the ids of few documents are sent to the texts, and
+    the texts of all others are not shuffled.
+    """
+    return docs.select(F.col("doc_id").cast("long"), "text").join(clusters.select("doc_id"), "doc_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent``.
 
@@ -300,8 +309,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     registers_of = sketches.select("doc_id", "n_shingles", "registers")
     likely = link_members(banded, registers_of, _likely_links(threshold, bands * BAND_ROWS))
 
-    clusters = likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    docs.select(F.col("doc_id").cast("long"), "text").join(clusters.select("doc_id"), "doc_id").write.parquet(f"{folder}/texts")
+    clusters = stored(likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group")))
+    texts_of(docs, clusters).write.parquet(f"{folder}/texts")
     linked = link_members(clusters, spark.read.parquet(f"{folder}/texts"), _true_links(percent, shingle))
 
     members = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -77,6 +77,27 @@ def test_empty_table(spark, odd_docs, tokenizer):
     assert secrets.scan_secrets(none).isEmpty()
 
 
+def test_texts_without_likely_duplicates_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts: two alike, and 2,000 others.
+    docs = spark.range(2002).selectExpr("id AS doc_id", "concat('a b c d e f g h ', IF(id < 2, '', concat_ws(' ', id, id * 7, id * 9, id + 1))) AS text")
+    plans, texts_of = [], near_duplicates.texts_of
+
+    def seen(docs, clusters):
+        found = texts_of(docs, clusters)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "texts_of", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12KB")
+    try:
+        linked = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(r.doc_id, r.component_id) for r in linked] == [(1, 0)]
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_near_duplicates(odd_docs):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(odd_docs).collect()}
     assert {i: r.component_id for i, r in found.items()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8}
